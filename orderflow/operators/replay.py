@@ -56,9 +56,12 @@ def latest_per_key(
         key, F.lit(int(base_seq)).cast("bigint").alias("seq"), F.lit("upsert").alias("op"), *image
     )
     moves = changes.select(key, "seq", "op", *image)
-    latest = tagged.unionByName(moves).groupBy(key).agg(
-        F.max_by(F.struct("seq", "op", *image), "seq").alias("_r")
-    )
+    return keep_latest(tagged.unionByName(moves), key, image)
+
+
+def keep_latest(rows: DataFrame, key: str, image: list[str]) -> DataFrame:
+    """Per key, the row (``seq, op, *image``) with the highest ``seq``: one aggregation with partial merge."""
+    latest = rows.groupBy(key).agg(F.max_by(F.struct("seq", "op", *image), "seq").alias("_r"))
     return latest.select(key, "_r.*")
 
 

@@ -177,3 +177,14 @@ def log_level_counts(records: DataFrame) -> DataFrame:
 def run_log_level_counts(spark: SparkSession, root: str) -> DataFrame:
     lines = read_server_logs(spark, root).dropDuplicates(["log_offset"])
     return log_level_counts(parse_lines(lines))
+
+
+LOG_LEVEL_COUNTS_SQL = r"""
+WITH l AS (SELECT DISTINCT ON (log_offset) log_offset, trim(line, ' ' || chr(9)) AS s FROM server_logs),
+j AS (SELECT json_extract_string(s, '$.level') AS level,
+             try_strptime(json_extract_string(s, '$.ts'), ['%Y-%m-%dT%H:%M:%S.%fZ', '%Y-%m-%dT%H:%M:%SZ']) AS ts
+      FROM l WHERE json_valid(s) AND s LIKE '{%}' AND json_type(s) = 'OBJECT')
+SELECT date_trunc('hour', ts) AS log_hour, level, CAST(COUNT(*) AS BIGINT) AS lines
+FROM j WHERE ts IS NOT NULL AND level IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
