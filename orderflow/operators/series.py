@@ -35,7 +35,9 @@ def repeat_rows(df: DataFrame, lo: int, hi: int, name: str = "i") -> DataFrame:
     chunks = -(-length // CHUNK)
     starts = df.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(chunks - 1).cast("bigint")))
-    ).repartition()
+    )
+    spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    starts = starts.repartition(max(spread, 1))
     first = F.lit(lo).cast("bigint") + F.col("_chunk") * F.lit(CHUNK)
     last = F.least(first + F.lit(CHUNK - 1), F.lit(hi).cast("bigint"))
     return starts.withColumn(name, F.explode(F.sequence(first, last))).drop("_chunk")

@@ -42,8 +42,9 @@ class TableSpec:
 
     @property
     def schema(self) -> StructType:
+        """The declared types; every field is nullable so that rule violations can be read and reported."""
         return StructType(
-            [StructField(c.name, _parse_datatype_string(c.dtype), c.nullable) for c in self.columns]
+            [StructField(c.name, _parse_datatype_string(c.dtype), True) for c in self.columns]
         )
 
     @property
