@@ -51,11 +51,11 @@ def _as_text(col: F.Column, dtype: str) -> F.Column:
     return col.cast("string")
 
 
-def profile(df: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def profile(df: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
     """One row per column: rows, NULLs, distinct non-NULL values, minimum and maximum (as text).
 
-    All statistics come from one aggregation over the table; the per-column results are turned into rows with
-    ``unpivot``-style ``stack``. Exact distinct counts need a distinct aggregate per column; the approximate form
+    All statistics come from one aggregation over the table (one pass, partial aggregation per task); the
+    per-column results are turned into rows by exploding an array of structs. Exact distinct counts need a distinct aggregate per column; the approximate form
     uses HyperLogLog++ (``approx_count_distinct``) and keeps a fixed-size sketch per task.
     """
     cols = df.columns
