@@ -229,19 +229,17 @@ def load_order_tables(spark: SparkSession, raw_root: str, out: str) -> DataFrame
         ("purchases", raw["orders"], orders),
         ("purchase_lines", raw["order_items"], accepted_lines),
     ]
-    parts = [
-        r.agg(F.count(F.lit(1)).alias("rows_read"))
-        .crossJoin(a.agg(F.count(F.lit(1)).alias("rows_accepted")))
-        .select(
-            F.lit(n).alias("table_name"),
-            F.lit(i).alias("_pos"),
-            F.col("rows_read").cast("bigint"),
-            F.col("rows_accepted").cast("bigint"),
-            (F.col("rows_read") - F.col("rows_accepted")).cast("bigint").alias("rows_rejected"),
-        )
-        for i, (n, r, a) in enumerate(counts)
-    ]
-    return reduce(DataFrame.unionByName, parts).orderBy("_pos").drop("_pos")
+    parts = []
+    for i, (n, r, a) in enumerate(counts):
+        parts.append(r.select(F.lit(i).alias("_pos"), F.lit(n).alias("table_name"), F.lit(1).alias("_read"), F.lit(0).alias("_ok")))
+        parts.append(a.select(F.lit(i).alias("_pos"), F.lit(n).alias("table_name"), F.lit(0).alias("_read"), F.lit(1).alias("_ok")))
+    tallies = reduce(DataFrame.unionByName, parts).groupBy("_pos", "table_name").agg(
+        F.sum("_read").cast("bigint").alias("rows_read"), F.sum("_ok").cast("bigint").alias("rows_accepted")
+    )
+    return tallies.select(
+        "_pos", "table_name", "rows_read", "rows_accepted",
+        (F.col("rows_read") - F.col("rows_accepted")).cast("bigint").alias("rows_rejected"),
+    ).orderBy("_pos").drop("_pos")
 
 
 def run_load_order_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
