@@ -1,9 +1,10 @@
 """Dense surrogate keys for new rows, continuing above a high-water mark.
 
 A global ``row_number()`` without a partition runs in one task, and ``monotonically_increasing_id`` is neither
-dense nor stable. Instead the rows are split into ranges of the leading ordering key, each range is counted
-(a partial aggregation into at most ``buckets`` rows), the counts become running offsets, and rows are numbered
-inside their range with a window partitioned by range. The offsets table is bounded by ``buckets`` and is
+dense nor stable. Instead the rows are split into ranges of the leading ordering key cut at its approximate
+quantiles (so clustered keys still give ranges of similar size), each range is counted (a partial aggregation
+into at most ``buckets`` rows), the counts become running offsets, and rows are numbered inside their range
+with a window partitioned by range. The offsets table is bounded by ``buckets`` and is
 broadcast; the numbering itself is a parallel sort per range. The result does not depend on how the input is
 partitioned.
 """
@@ -15,6 +16,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.operators.asof import rank_below
+
 DEFAULT_BUCKETS = 4096
 
 
@@ -28,14 +31,15 @@ def assign_identity(
     """``df`` plus column ``name`` = ``start`` + 1, 2, ... in ``order_by`` order (first column numeric)."""
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
     lead = order_by[0]
-    stats = df.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi")).first()
-    if stats["lo"] is None:
-        return df.withColumn(name, F.lit(None).cast("bigint"))
-    lo, hi = int(stats["lo"]), int(stats["hi"])
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    bucket = F.coalesce(F.expr(f"cast(({lead} - ({lo})) div {width} as int)"), F.lit(-1))
-    keyed = df.withColumn("_range", bucket)
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.filter(F.col(lead).isNotNull()).approxQuantile(lead, probs, 1.0 / (4 * buckets))
+    points = sorted({int(c) for c in cuts})
+    keyed = rank_below(df, F.col(lead), points, "_range").withColumn(
+        "_range", F.coalesce(F.col("_range"), F.lit(-1))
+    )
     counts = sorted(keyed.groupBy("_range").count().collect())
+    if not counts:
+        return df.withColumn(name, F.lit(None).cast("bigint"))
     offsets = list(accumulate([0] + [r["count"] for r in counts[:-1]]))
     spark = df.sparkSession
     offset_df = spark.createDataFrame(

@@ -256,3 +256,12 @@ def test_product_batch_is_never_a_conflict(spark):
     batch = products.withColumnRenamed("product_id", "_old")
     out = maintenance.append_products(products, batch, "_old")
     assert sorted(r["product_id"] for r in out.collect()) == [1, 2]
+
+
+def test_identity_with_clustered_keys(spark):
+    # A third of the keys sit in a narrow range; numbering must stay dense and ordered.
+    wide = spark.range(0, 2000).select((F.col("id") * 1_000_000).alias("k"))
+    narrow = spark.range(0, 1000).select((F.lit(5_000_000_000) + F.col("id")).alias("k"))
+    df = wide.unionByName(narrow)
+    out = sorted((r["k"], r["new"]) for r in assign_identity(df, "k", 0, "new", buckets=32).collect())
+    assert [n for _, n in out] == list(range(1, 3001))
