@@ -12,18 +12,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.operators.constraints import (
+    ConstraintViolation,
     check_foreign_key,
     check_not_null,
     check_type_bounds,
     check_unique,
     rule_violations,
 )
+from orderflow.operators.replay import ORDER_COLUMNS, ORDER_IMAGE, keep_latest
 from orderflow.session import scratch_path
 from orderflow.sources.tables import (
     CUSTOMERS,
     ORDER_ITEMS,
     ORDERS,
     PRODUCTS,
+    conform,
+    read_changes,
+    read_declared,
     read_shop,
     scan_table,
     table_path,
@@ -268,3 +273,75 @@ UNION ALL SELECT 'purchases', (SELECT COUNT(*) FROM purchases), (SELECT COUNT(*)
 UNION ALL SELECT 'purchase_lines', (SELECT COUNT(*) FROM purchase_lines), (SELECT COUNT(*) FROM l),
        (SELECT COUNT(*) FROM purchase_lines) - (SELECT COUNT(*) FROM l)
 """
+
+
+def new_orders_from_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Orders created in the change history: ids absent from ``orders`` whose highest-seq change is an upsert.
+
+    The row is that change's image. One aggregation on ``order_id`` (partial ``max_by`` before the exchange)
+    finds the latest change per order; its output is already distributed by ``order_id``, so the anti join
+    against ``orders`` shuffles only the table's key column.
+    """
+    latest = keep_latest(changes.select("order_id", "seq", "op", *ORDER_IMAGE), "order_id", ORDER_IMAGE)
+    return (
+        latest.filter(F.col("op") == "upsert")
+        .join(orders.select("order_id"), on="order_id", how="left_anti")
+        .select(*ORDER_COLUMNS)
+    )
+
+
+def order_batch_violations(batch: DataFrame, customers: DataFrame) -> DataFrame:
+    """Rule violations of a batch of order rows as ``order_id, rule, column``.
+
+    Rules: the key is present (``not_null``) and held by one row (``unique``), the status fits its limit
+    (``length``) and a non-NULL customer reference names a customer (``foreign_key``).
+    """
+    missing_key = batch.filter(F.col("order_id").isNull()).select(
+        F.col("order_id").cast("bigint").alias("row_id"), F.lit("not_null").alias("rule"), F.lit("order_id").alias("column")
+    )
+    declared = rule_violations("purchases", batch, ORDERS, {"customers": customers}).select("row_id", "rule", "column")
+    return missing_key.unionByName(declared).withColumnRenamed("row_id", "order_id")
+
+
+def append_new_orders_checked(spark: SparkSession, table: str, changes: DataFrame, customers: DataFrame, work: str) -> DataFrame:
+    """Append the orders created in ``changes`` to the orders table at ``table``, all or nothing.
+
+    The batch of new rows is computed once and staged under ``work`` so that the checks and the append see the
+    same rows. If any rule fails, the violations are written to ``work/violations`` and ``ConstraintViolation``
+    is raised carrying them; the table is left as it was. Otherwise only the batch's files are added to the
+    table folder (one append job, committed as a whole), so the cost grows with the batch, not the table.
+    Running it again finds no new orders and appends nothing. Returns the table read back.
+    """
+    work = work.rstrip("/")
+    orders = read_declared(spark, table, ORDERS.schema)
+    staged_path = f"{work}/batch"
+    conform(new_orders_from_changes(orders, changes), ORDERS).write.mode("errorifexists").parquet(staged_path)
+    batch = spark.read.schema(ORDERS.schema).parquet(staged_path)
+    violations = order_batch_violations(batch, customers)
+    if violations.limit(1).count() > 0:
+        report_path = f"{work}/violations"
+        violations.write.mode("errorifexists").parquet(report_path)
+        raise ConstraintViolation(
+            "new orders break declared rules; nothing was appended", spark.read.parquet(report_path)
+        )
+    batch.write.mode("append").parquet(table)
+    return read_declared(spark, table, ORDERS.schema)
+
+
+def run_append_new_orders_checked(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Copy ``purchases`` to a new table under ``out`` and append the orders created in ``row_changes`` to it."""
+    out = (out or scratch_path(spark, "append_new_orders_checked")).rstrip("/")
+    table = table_path(out, ORDERS.stored_as)
+    scan_table(spark, root, ORDERS).write.mode("errorifexists").parquet(table)
+    return append_new_orders_checked(
+        spark, table, read_changes(spark, root), scan_table(spark, root, CUSTOMERS), f"{out}/append_work"
+    )
+
+
+APPEND_NEW_ORDERS_CHECKED_SQL = """
+WITH latest AS (SELECT * FROM row_changes QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq DESC) = 1)
+SELECT order_id, customer_id, order_date, total_amount, status FROM purchases
+UNION ALL
+SELECT order_id, customer_id, order_date, total_amount, status FROM latest l
+WHERE op = 'upsert' AND NOT EXISTS (SELECT 1 FROM purchases p WHERE p.order_id = l.order_id)
+"""

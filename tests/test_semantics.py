@@ -265,3 +265,55 @@ def test_identity_with_clustered_keys(spark):
     df = wide.unionByName(narrow)
     out = sorted((r["k"], r["new"]) for r in assign_identity(df, "k", 0, "new", buckets=32).collect())
     assert [n for _, n in out] == list(range(1, 3001))
+
+
+def _order_table(spark, root, rows):
+    path = f"{root}/purchases.parquet"
+    spark.createDataFrame(rows, ORDERS.schema).write.parquet(path)
+    return path
+
+
+def test_checked_append_adds_created_orders_once(spark, tmp_root):
+    from orderflow.plans.quality import append_new_orders_checked
+
+    table = _order_table(spark, tmp_root, [(1, 1, T0, Decimal("5.00"), "pending")])
+    customers = spark.createDataFrame([(1, "a", "a@x", "NL", T0), (2, "b", "b@x", "DE", T0)], CUSTOMERS.schema)
+    t1, t2 = T0 + timedelta(hours=1), T0 + timedelta(hours=2)
+    ch = spark.createDataFrame(
+        [
+            (10, t1, t1, "upsert", 2, 2, t1, Decimal("7.00"), "new"),
+            (11, t2, t2, "upsert", 2, 2, t1, Decimal("8.00"), "paid"),
+            (11, t2, t2, "upsert", 2, 2, t1, Decimal("8.00"), "paid"),
+            (12, t1, t1, "upsert", 3, None, t1, Decimal("1.00"), "new"),
+            (13, t1, t1, "upsert", 4, 1, t1, Decimal("1.00"), "new"),
+            (14, t2, t2, "delete", 4, None, None, None, None),
+            (15, t2, t2, "upsert", 1, 1, T0, Decimal("9.00"), "changed"),
+        ],
+        CHANGE_SCHEMA,
+    )
+    out = append_new_orders_checked(spark, table, ch, customers, f"{tmp_root}/work1")
+    rows = {r["order_id"]: (r["total_amount"], r["status"]) for r in out.collect()}
+    assert rows == {1: (Decimal("5.00"), "pending"), 2: (Decimal("8.00"), "paid"), 3: (Decimal("1.00"), "new")}
+    again = append_new_orders_checked(spark, table, ch, customers, f"{tmp_root}/work2")
+    assert again.count() == 3
+
+
+def test_checked_append_fails_whole_and_reports_rules(spark, tmp_root):
+    from orderflow.plans.quality import append_new_orders_checked
+
+    table = _order_table(spark, tmp_root, [(1, 1, T0, Decimal("5.00"), "pending")])
+    customers = spark.createDataFrame([(1, "a", "a@x", "NL", T0)], CUSTOMERS.schema)
+    ch = spark.createDataFrame(
+        [
+            (10, T0, T0, "upsert", 2, 1, T0, Decimal("7.00"), "fine"),
+            (11, T0, T0, "upsert", 3, 99, T0, Decimal("7.00"), "fine"),
+            (12, T0, T0, "upsert", 4, 1, T0, Decimal("7.00"), "x" * 21),
+            (13, T0, T0, "upsert", None, 1, T0, Decimal("7.00"), "fine"),
+        ],
+        CHANGE_SCHEMA,
+    )
+    with pytest.raises(ConstraintViolation) as err:
+        append_new_orders_checked(spark, table, ch, customers, f"{tmp_root}/work")
+    found = {(r["order_id"], r["rule"], r["column"]) for r in err.value.violations.collect()}
+    assert found == {(3, "foreign_key", "customer_id"), (4, "length", "status"), (None, "not_null", "order_id")}
+    assert [r["order_id"] for r in spark.read.parquet(table).collect()] == [1]
