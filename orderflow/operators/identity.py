@@ -7,6 +7,10 @@ into at most ``buckets`` rows), the counts become running offsets, and rows are
 with a window partitioned by range. The offsets table is bounded by ``buckets`` and is
 broadcast; the numbering itself is a parallel sort per range. The result does not depend on how the input is
 partitioned.
+
+The input is usually the result of joins and aggregations, and the cut points, the range counts and the
+numbering each read it, so it is checkpointed once (to the session's shared checkpoint folder) and the three
+passes read the stored rows instead of recomputing them.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.operators.asof import rank_below
+from orderflow.session import checkpoint_root
 
 DEFAULT_BUCKETS = 4096
 
@@ -31,6 +36,8 @@ def assign_identity(
     """``df`` plus column ``name`` = ``start`` + 1, 2, ... in ``order_by`` order (first column numeric)."""
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
     lead = order_by[0]
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.filter(F.col(lead).isNotNull()).approxQuantile(lead, probs, 1.0 / (4 * buckets))
     points = sorted({int(c) for c in cuts})
