@@ -2,14 +2,14 @@
 
 Each check returns the violating rows; ``enforce`` raises when any exist. Parquet tables cannot declare keys,
 NOT NULL or length limits, so these checks are what keeps a write path honest. All of them are single scans,
-window counts or anti joins - no row-at-a-time code.
+aggregations and joins - no row-at-a-time code.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.sources.tables import TableSpec
@@ -33,15 +33,15 @@ def check_not_null(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
 def check_unique(df: DataFrame, key: str, col: str) -> DataFrame:
     """Every row whose non-NULL ``col`` value is held by more than one row, with ``occurrences``.
 
-    Values compare exactly (case, blanks and Unicode form count). One shuffle on the value: a window count,
-    no self join.
+    Values compare exactly (case, blanks and Unicode form count). The values are counted with a partial
+    aggregation (a value held by many rows collapses before the shuffle) and only the repeated ones are joined
+    back; a window partitioned by the value would instead send all rows of a hot value to one task.
     """
-    w = Window.partitionBy(col)
-    return (
-        df.filter(F.col(col).isNotNull())
-        .select(key, col, F.count(F.lit(1)).over(w).alias("occurrences"))
-        .filter(F.col("occurrences") > 1)
+    present = df.filter(F.col(col).isNotNull())
+    repeated = (
+        present.groupBy(col).agg(F.count(F.lit(1)).alias("occurrences")).filter(F.col("occurrences") > 1)
     )
+    return present.join(repeated, on=col, how="inner").select(key, col, "occurrences")
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:

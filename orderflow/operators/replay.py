@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.expressions import ts_literal
+from orderflow.operators.neighbors import with_neighbor
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "total_amount", "status"]
 ORDER_IMAGE = ["customer_id", "order_date", "total_amount", "status"]
@@ -97,8 +98,9 @@ def versions(
 
     The base row of a key comes first (``seq`` NULL, ``valid_from`` the snapshot time), then its upserts in
     ``seq`` order; ``valid_to`` is the time of the key's next change of any kind. Deletes only close the
-    version before them. The input is clustered once by key: duplicates are removed and the window runs inside
-    that one distribution.
+    version before them. Repeated deliveries are removed first (partial aggregation collapses copies before the
+    shuffle); the next change is found per chunk of each key's sequence range, so a key with a very long history
+    is spread over many tasks (see ``orderflow.operators.neighbors``).
     """
     image = image or ORDER_IMAGE
     base_rows = base.select(
@@ -111,9 +113,10 @@ def versions(
     moves = considered_changes(changes, base_seq).select(
         key, "seq", "op", F.col("ts").alias("valid_from"), *image
     )
-    events = base_rows.unionByName(moves).repartition(key).dropDuplicates([key, "seq"])
-    w = Window.partitionBy(key).orderBy(F.col("seq").asc_nulls_first())
-    with_next = events.withColumn("valid_to", F.lead("valid_from").over(w))
+    events = base_rows.unionByName(moves).dropDuplicates([key, "seq"])
+    with_next = with_neighbor(events, key, "seq", ["valid_from"], "next", "next_").withColumnRenamed(
+        "next_valid_from", "valid_to"
+    )
     return with_next.filter(F.col("op") == "upsert").select(
         key,
         "seq",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.expressions import ts_literal
 from orderflow.operators.asof import grid_counts, micros, rank_at_or_below, to_micros, totals_at_or_before
+from orderflow.operators.neighbors import with_neighbor
 from orderflow.operators.replay import (
     BASE_SNAPSHOT_ID,
     ORDER_COLUMNS,
@@ -176,18 +177,18 @@ FROM w WHERE op = 'upsert'
 
 
 def order_status_transitions(orders: DataFrame, changes: DataFrame, base_seq: int) -> DataFrame:
-    """Counts of consecutive (from_status, to_status) pairs of one order with no delete between them."""
+    """Counts of consecutive (from_status, to_status) pairs of one order with no delete between them.
+
+    The previous change of each order is found per chunk of its sequence range, so an order with a very long
+    history does not become one task.
+    """
     base_rows = orders.select(
         "order_id", F.lit(None).cast("bigint").alias("seq"), F.lit("upsert").alias("op"), "status"
     )
     moves = considered_changes(changes, base_seq).select("order_id", "seq", "op", "status")
-    events = base_rows.unionByName(moves).repartition("order_id").dropDuplicates(["order_id", "seq"])
-    w = Window.partitionBy("order_id").orderBy(F.col("seq").asc_nulls_first())
-    paired = events.select(
-        "op",
-        F.col("status").alias("to_status"),
-        F.lag("op").over(w).alias("prev_op"),
-        F.lag("status").over(w).alias("from_status"),
+    events = base_rows.unionByName(moves).dropDuplicates(["order_id", "seq"])
+    paired = with_neighbor(events, "order_id", "seq", ["op", "status"], "previous", "prev_").select(
+        "op", F.col("status").alias("to_status"), "prev_op", F.col("prev_status").alias("from_status")
     )
     return (
         paired.filter((F.col("op") == "upsert") & (F.col("prev_op") == "upsert"))

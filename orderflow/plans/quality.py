@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators.constraints import (
@@ -170,10 +170,13 @@ def load_order_tables(spark: SparkSession, raw_root: str, out: str) -> DataFrame
         ).write.mode("append").parquet(quarantine)
         return spark.read.parquet(accepted_path)
 
-    first_with_email = F.min("customer_id").over(Window.partitionBy("email"))
+    first_ids = raw["customers"].filter(F.col("email").isNotNull()).groupBy("email").agg(
+        F.min("customer_id").alias("_first_id")
+    )
+    first_with_email = F.col("_first_id")
     customers = split(
         "shoppers",
-        raw["customers"].withColumn(
+        raw["customers"].join(first_ids, on="email", how="left").withColumn(
             "_reasons",
             _reasons(
                 (F.col("name").isNull(), "name is null"),

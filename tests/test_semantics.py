@@ -317,3 +317,19 @@ def test_checked_append_fails_whole_and_reports_rules(spark, tmp_root):
     found = {(r["order_id"], r["rule"], r["column"]) for r in err.value.violations.collect()}
     assert found == {(3, "foreign_key", "customer_id"), (4, "length", "status"), (None, "not_null", "order_id")}
     assert [r["order_id"] for r in spark.read.parquet(table).collect()] == [1]
+
+
+@pytest.mark.parametrize("direction", ["previous", "next"])
+def test_neighbor_matches_window_across_chunks(spark, direction):
+    from pyspark.sql import Window
+
+    from orderflow.operators.neighbors import with_neighbor
+
+    rows = [(1, s, f"hot-{s}") for s in range(0, 300, 3)]
+    rows += [(2, 7, "a"), (2, None, "base"), (3, 5, None), (3, 6, "b"), (None, 4, "nk"), (None, None, "nk-base")]
+    df = spark.createDataFrame(rows, "k bigint, seq bigint, v string")
+    got = with_neighbor(df, "k", "seq", ["v", "seq"], direction, "n_", chunk_size=8)
+    w = Window.partitionBy("k").orderBy(F.col("seq").asc_nulls_first())
+    shift = F.lag if direction == "previous" else F.lead
+    want = df.select("*", shift("v").over(w).alias("n_v"), shift("seq").over(w).alias("n_seq"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
