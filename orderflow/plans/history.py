@@ -352,14 +352,59 @@ FROM m
 """
 
 
+def _later(a: F.Column, b: F.Column) -> F.Column:
+    """Of two ``(seq, op)`` decisions, either possibly NULL, the one with the higher ``seq``."""
+    return F.when(b.isNull() | (a.isNotNull() & (a.getField("seq") > b.getField("seq"))), a).otherwise(b)
+
+
+def liveness_flips(events: DataFrame, chunk: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Times at which an order becomes live (``w = 1``) or stops being live (``w = -1``).
+
+    ``events`` holds ``order_id, seq, ts, op``, one row per change. Walking an order's changes in ``(ts, seq)``
+    order, the order is live after a change when the change with the highest ``seq`` seen so far is an upsert;
+    a flip is a change after which that answer differs from the one before it (an order starts not live).
+
+    The walk is cut into chunks of commit time: a running decision inside each (order, chunk) group is combined
+    with the decision carried from the order's earlier chunks, a running maximum over a per-chunk summary. An
+    order with a very long history is therefore spread over the tasks of its chunks instead of one task.
+    """
+    width = int(chunk.total_seconds() * 1_000_000)
+    staged = events.withColumn("_chunk", F.floor(micros(F.col("ts")) / F.lit(width)).cast("bigint"))
+    decision = F.struct("seq", "op")
+    inner = Window.partitionBy("order_id", "_chunk").orderBy("ts", "seq")
+    local = staged.select(
+        "order_id",
+        "_chunk",
+        "ts",
+        F.max_by(decision, "seq").over(inner.rowsBetween(Window.unboundedPreceding, 0)).alias("_upto"),
+        F.max_by(decision, "seq").over(inner.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+    )
+    summary = staged.groupBy("order_id", "_chunk").agg(F.max_by(decision, "seq").alias("_best"))
+    earlier = Window.partitionBy("order_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(
+        F.col("order_id").alias("_k"),
+        F.col("_chunk").alias("_c"),
+        F.max_by("_best", F.col("_best").getField("seq")).over(earlier).alias("_carry"),
+    )
+    joined = local.join(
+        carried, F.col("order_id").eqNullSafe(F.col("_k")) & (F.col("_chunk") == F.col("_c")), "inner"
+    )
+    alive = F.coalesce(_later(F.col("_upto"), F.col("_carry")).getField("op") == "upsert", F.lit(False))
+    was = F.coalesce(_later(F.col("_before"), F.col("_carry")).getField("op") == "upsert", F.lit(False))
+    return joined.select("ts", alive.alias("_alive"), was.alias("_was")).filter(
+        F.col("_alive") != F.col("_was")
+    ).select("ts", F.when(F.col("_alive"), F.lit(1)).otherwise(F.lit(-1)).alias("w"))
+
+
 def order_counts_at_markers(
     markers: DataFrame, orders: DataFrame, changes: DataFrame, base_seq: int, base_time: datetime
 ) -> DataFrame:
     """Live orders at each marker time at or after the base snapshot.
 
     Per order, the changes are walked in time order with a running "highest seq so far" decision; each time the
-    decision flips between live and deleted it emits +1 or -1 at that time. The number of live orders at T is the
-    sum of the events at or before T, answered for all marker times at once by interval counting.
+    decision flips between live and deleted it emits +1 or -1 at that time (``liveness_flips``). The number of
+    live orders at T is the sum of the events at or before T, answered for all marker times at once by interval
+    counting.
     """
     spark = markers.sparkSession
     base_rows = orders.select(
@@ -367,14 +412,8 @@ def order_counts_at_markers(
         F.lit("upsert").alias("op"),
     )
     moves = considered_changes(changes, base_seq).select("order_id", "seq", "ts", "op")
-    events = base_rows.unionByName(moves).repartition("order_id").dropDuplicates(["order_id", "seq"])
-    running = Window.partitionBy("order_id").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
-    ordered = Window.partitionBy("order_id").orderBy("ts", "seq")
-    state = events.withColumn("_alive", F.max_by("op", "seq").over(running) == "upsert")
-    state = state.withColumn("_was", F.coalesce(F.lag("_alive").over(ordered), F.lit(False)))
-    flips = state.filter(F.col("_alive") != F.col("_was")).select(
-        "ts", F.when(F.col("_alive"), F.lit(1)).otherwise(F.lit(-1)).alias("w")
-    )
+    events = base_rows.unionByName(moves).dropDuplicates(["order_id", "seq"])
+    flips = liveness_flips(events)
     eligible = markers.filter(F.col("recorded_at").isNotNull() & (F.col("recorded_at") >= ts_literal(base_time)))
     points = [
         to_micros(r["recorded_at"]) for r in eligible.select("recorded_at").distinct().collect()

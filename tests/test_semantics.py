@@ -333,3 +333,29 @@ def test_neighbor_matches_window_across_chunks(spark, direction):
     shift = F.lag if direction == "previous" else F.lead
     want = df.select("*", shift("v").over(w).alias("n_v"), shift("seq").over(w).alias("n_seq"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_liveness_flips_match_unchunked_walk(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from orderflow.plans.history import liveness_flips
+
+    rnd = random.Random(7)
+    rows = []
+    for seq in range(1, 400):
+        key = 1 if seq % 3 else rnd.choice([2, 3, 4])
+        ts = T0 + timedelta(minutes=rnd.randrange(0, 600))
+        rows.append((key, seq, ts, rnd.choice(["upsert", "upsert", "delete"])))
+    rows.append((5, 9, T0, "delete"))
+    events = spark.createDataFrame(rows, "order_id bigint, seq bigint, ts timestamp_ntz, op string")
+    running = Window.partitionBy("order_id").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    ordered = Window.partitionBy("order_id").orderBy("ts", "seq")
+    walk = events.withColumn("_alive", F.max_by("op", "seq").over(running) == "upsert")
+    walk = walk.withColumn("_was", F.coalesce(F.lag("_alive").over(ordered), F.lit(False)))
+    want = walk.filter(F.col("_alive") != F.col("_was")).select(
+        "ts", F.when(F.col("_alive"), F.lit(1)).otherwise(F.lit(-1)).alias("w")
+    )
+    got = liveness_flips(events, timedelta(minutes=7))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
