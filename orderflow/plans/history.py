@@ -369,26 +369,28 @@ def liveness_flips(events: DataFrame, chunk: timedelta = timedelta(hours=1)) ->
     order with a very long history is therefore spread over the tasks of its chunks instead of one task.
     """
     width = int(chunk.total_seconds() * 1_000_000)
-    staged = events.withColumn("_chunk", F.floor(micros(F.col("ts")) / F.lit(width)).cast("bigint"))
+    # Equi-join columns (a non-NULL stand-in for the key plus a null flag) let the join reuse the window's
+    # partitioning and order instead of shuffling and sorting the events again.
+    staged = (
+        events.withColumn("_kn", F.col("order_id").isNull())
+        .withColumn("_kv", F.coalesce(F.col("order_id"), F.lit(0).cast("bigint")))
+        .withColumn("_chunk", F.floor(micros(F.col("ts")) / F.lit(width)).cast("bigint"))
+    )
+    parts = ["_kv", "_kn", "_chunk"]
     decision = F.struct("seq", "op")
-    inner = Window.partitionBy("order_id", "_chunk").orderBy("ts", "seq")
+    inner = Window.partitionBy(*parts).orderBy("ts", "seq")
     local = staged.select(
-        "order_id",
-        "_chunk",
+        *parts,
         "ts",
         F.max_by(decision, "seq").over(inner.rowsBetween(Window.unboundedPreceding, 0)).alias("_upto"),
         F.max_by(decision, "seq").over(inner.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
     )
-    summary = staged.groupBy("order_id", "_chunk").agg(F.max_by(decision, "seq").alias("_best"))
-    earlier = Window.partitionBy("order_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    summary = staged.groupBy(*parts).agg(F.max_by(decision, "seq").alias("_best"))
+    earlier = Window.partitionBy("_kv", "_kn").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
-        F.col("order_id").alias("_k"),
-        F.col("_chunk").alias("_c"),
-        F.max_by("_best", F.col("_best").getField("seq")).over(earlier).alias("_carry"),
-    )
-    joined = local.join(
-        carried, F.col("order_id").eqNullSafe(F.col("_k")) & (F.col("_chunk") == F.col("_c")), "inner"
+        *parts, F.max_by("_best", F.col("_best").getField("seq")).over(earlier).alias("_carry")
     )
+    joined = local.join(carried, on=parts, how="inner")
     alive = F.coalesce(_later(F.col("_upto"), F.col("_carry")).getField("op") == "upsert", F.lit(False))
     was = F.coalesce(_later(F.col("_before"), F.col("_carry")).getField("op") == "upsert", F.lit(False))
     return joined.select("ts", alive.alias("_alive"), was.alias("_was")).filter(
