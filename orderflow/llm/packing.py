@@ -12,17 +12,19 @@ Pieces then look up their place by length and rank among the pieces of that leng
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from orderflow.llm.byte_pairs import BytePairs, encoded
 from orderflow.llm.spaced import SpacedEncoder, text_lists
 from orderflow.session import scratch_path
 
@@ -90,25 +92,31 @@ def plan_sequences(counts: dict[int, int], capacity: Capacity) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
+#: The regular expressions of tiktoken overflow on long runs of white space; longer texts are encoded by sentencepiece.
+SHORT = 10_000
+
+
 @lru_cache(maxsize=2)
-def _encoder(description: str) -> SpacedEncoder:
-    tokenizer = Tokenizer.from_str(description)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+def _encoder(vocabulary: BytePairs) -> SpacedEncoder:
+    pieces = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
+    encoding = tiktoken.Encoding("ranks", pat_str=vocabulary.pattern, mergeable_ranks=pieces, special_tokens={})
 
-    def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def ids(text: str) -> bytes:
+        if len(text) > SHORT:
+            return encoded(vocabulary, [text])[0].tobytes()
+        return array("I", encoding.encode_ordinary(text)).tobytes()
 
-    return SpacedEncoder(encode)
+    return SpacedEncoder(lambda texts: list(map(ids, texts)))
 
 
-def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, tokens: int, ids: bool = False) -> DataFrame:
+def cut_documents(documents: DataFrame, vocabulary: BytePairs, end_id: int, tokens: int, ids: bool = False) -> DataFrame:
     """Tokenize documents (``doc_id, text``) and cut those longer than ``tokens``.
 
-    ``tokenizer`` is the content of a tokenizers JSON file. Each document ends with ``end_id``; a null text is
+    Each document ends with ``end_id``; a null text is
     that id alone. Only the first piece of a document may be shorter than ``tokens``. Returns ``doc_id, piece, start, length,
     ids_crc32``, the task that made the piece and its number among the task's pieces of equal length, and with ``ids`` the token ids.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +152,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, tokens: int
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer: str, end_id: int, capacity: Capacity, ids: bool = False
+    documents: DataFrame, vocabulary: BytePairs, end_id: int, capacity: Capacity, ids: bool = False
 ) -> DataFrame:
     """Cut documents (see ``cut_documents``) and place every piece in a sequence, in as few sequences as best fit finds.
 
@@ -153,7 +161,7 @@ def pack_documents(
     """
     spark = documents.sparkSession
     path = scratch_path(spark, "pieces")
-    cut_documents(documents, tokenizer, end_id, capacity.tokens, ids).write.parquet(path)
+    cut_documents(documents, vocabulary, end_id, capacity.tokens, ids).write.parquet(path)
     pieces = spark.read.parquet(path)
     by_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)

@@ -22,7 +22,9 @@ from orderflow.llm.token_counts import ranked_vocabulary, token_count
 from orderflow.llm.toxicity import score_toxicity
 from orderflow.llm.vector_search import nearest_vectors
 
-#: The id that ends each document in ``byte_bpe_50k.json``'s training sequences, and their length.
+#: The vocabulary of training sequences (the one that ``byte_bpe_50k.json`` describes too), the id that ends each document
+#: in them, and their length.
+RANKS = "byte_bpe_50k.tiktoken"
 END_ID = 2
 SEQUENCE_TOKENS = 1024
 
@@ -49,8 +51,7 @@ def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def run_pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """The place of every piece of every document in training sequences."""
-    tokenizer = tokenizer_file("byte_bpe_50k.json").decode()
-    return pack_documents(_table(spark, root, "documents"), tokenizer, END_ID, Capacity(SEQUENCE_TOKENS))
+    return pack_documents(_table(spark, root, "documents"), BytePairs.from_ranks(tokenizer_file(RANKS)), END_ID, Capacity(SEQUENCE_TOKENS))
 
 
 @cache

@@ -41,8 +41,10 @@ class SpacedEncoder:
         self._learn(self.later, set().union(*(p[1:] for p in parts)), " ")
         out = []
         for text, (first, *rest) in zip(texts, parts):
-            found = [self.first[first], *map(self.later.__getitem__, rest)]
-            out.append(self.encode([text])[0] if None in found else b"".join(found))
+            try:
+                out.append(b"".join([self.first[first], *map(self.later.__getitem__, rest)]))
+            except TypeError:  # a part has no ids of its own
+                out.append(self.encode([text])[0])
         return out
 
 
