@@ -1,117 +1,54 @@
-"""As-of lookups and counts at a small set of query points.
+"""Running sums over a whole table, and totals at many points, without one task that sees every row.
 
-Recovery planning asks questions of a large change history at a handful of points in time (markers, snapshots):
-"how many changes at or before T", "which snapshot was the latest at T". Comparing every change with every
-point is a nested-loop join. Instead each row is assigned to the interval between consecutive points with
-``Bucketizer`` (a JVM-side binary search over the sorted points), rows are counted per interval with a partial
-aggregation, and running sums over the intervals answer every point at once. Only the per-interval counts, whose
-number is bounded by the number of points, reach the driver.
+Rows are dealt out by ranges of the ordering columns. Each range is summed, the sums of the ranges before it become its
+offset, and a window inside the range does the rest. The only step over all ranges has one row for each.
 
-Point sets are checked against ``MAX_POINTS`` so that what is held per task stays bounded.
+"How many changes at or before T" for many T is then one running sum over the changes and the points together; no
+change is compared with a point, and neither table is gathered or bounded.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
-import numpy as np
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_POINTS = 200_000
-# Integer values are compared as doubles; they must stay exactly representable.
-_EXACT_LIMIT = float(2**52)
+from orderflow.session import checkpoint_root
 
 
 def micros(ts: Column) -> Column:
-    """A ``timestamp_ntz`` as microseconds since the epoch (read as UTC), as a double."""
-    return F.unix_micros(ts.cast("timestamp")).cast("double")
-
-
-def to_micros(value: datetime) -> int:
-    epoch = datetime(1970, 1, 1)
-    delta = value - epoch
-    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
-
+    """A ``timestamp_ntz`` as microseconds since the epoch (read as UTC)."""
+    return F.unix_micros(ts.cast("timestamp"))
 
-def _check_points(points: list[int]) -> list[int]:
-    pts = sorted(set(int(p) for p in points))
-    if len(pts) > MAX_POINTS:
-        raise ValueError(f"{len(pts)} query points exceed the bound of {MAX_POINTS}")
-    if pts and (abs(pts[0]) >= _EXACT_LIMIT or abs(pts[-1]) >= _EXACT_LIMIT):
-        raise ValueError("query points must be below 2**52 to be compared exactly")
-    return pts
 
+def running_sum(df: DataFrame, order_by: list[str], value: Column, name: str) -> DataFrame:
+    """``df`` plus ``name``: the sum of ``value`` (a long) up to and including each row in ``order_by`` order.
 
-def rank_below(df: DataFrame, value: Column, points: list[int], out: str) -> DataFrame:
-    """``df`` plus ``out`` = the number of points strictly below ``value`` (integer-valued).
-
-    ``value > p`` is ``value >= p + 1`` for integers, which is the left-closed interval rule of ``Bucketizer``.
-    NULL values get a NULL index.
+    NULLs come first. The rows are checkpointed once dealt out, so that sums and numbering read the same ranges.
     """
-    pts = _check_points(points)
-    if not pts:
-        return df.withColumn(out, F.when(value.isNotNull(), F.lit(0)).cast("int"))
-    splits = [-float("inf")] + [float(p + 1) for p in pts] + [float("inf")]
-    staged = df.withColumn("_v", value.cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep").transform(staged)
-    return bucketed.withColumn(
-        out, F.when(F.col("_v").isNull(), F.lit(None)).otherwise(F.col("_b")).cast("int")
-    ).drop("_v", "_b")
-
-
-def rank_at_or_below(df: DataFrame, value: Column, points: list[int], out: str) -> DataFrame:
-    """``df`` plus ``out`` = the number of points at or below ``value`` (integer-valued), minus one.
-
-    That is the 0-based index of the last point ``p <= value``, or -1 when no point qualifies; used for as-of
-    lookups of the latest point at or before a value.
-    """
-    pts = _check_points(points)
-    if not pts:
-        return df.withColumn(out, F.when(value.isNotNull(), F.lit(-1)).cast("int"))
-    splits = [-float("inf")] + [float(p) for p in pts] + [float("inf")]
-    staged = df.withColumn("_v", value.cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep").transform(staged)
-    return bucketed.withColumn(
-        out, F.when(F.col("_v").isNull(), F.lit(None)).otherwise(F.col("_b") - F.lit(1)).cast("int")
-    ).drop("_v", "_b")
-
-
-def totals_at_or_before(df: DataFrame, value: Column, points: list[int], weight: Column | None = None) -> dict:
-    """For every point ``p``: the sum of ``weight`` (default 1) over rows with ``value <= p``."""
-    pts = _check_points(points)
-    if not pts:
-        return {}
-    w = weight if weight is not None else F.lit(1)
-    ranked = rank_below(df.select(value.alias("_val"), w.alias("_w")), F.col("_val"), pts, "_k")
-    per_interval = dict(
-        ranked.filter(F.col("_k").isNotNull()).groupBy("_k").agg(F.sum("_w").alias("s")).collect()
+    checkpoint_root(df.sparkSession)
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    dealt = df.withColumn("_value", value).repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy("_range").agg(F.sum("_value").alias("_sum")).select(
+        "_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset")
+    )
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        dealt.withColumn("_sum", F.sum("_value").over(inside))
+        .join(offsets, on="_range", how="inner")
+        .withColumn(name, (F.col("_offset") + F.col("_sum")).cast("bigint"))
+        .drop("_range", "_value", "_sum", "_offset")
     )
-    sums = np.zeros(len(pts) + 1, dtype=np.int64)
-    for k, s in per_interval.items():
-        sums[int(k)] = int(s or 0)
-    prefix = np.cumsum(sums)
-    # rows with k = #points below the value; value <= p_j  <=>  k <= j (0-based j)
-    return {p: int(prefix[j]) for j, p in enumerate(pts)}
-
 
-def grid_counts(
-    df: DataFrame,
-    x: Column,
-    x_points: list[int],
-    y: Column,
-    y_points: list[int],
-) -> tuple[list[int], list[int], np.ndarray]:
-    """Counts of rows per cell of the grid cut by sorted ``x_points`` and ``y_points`` (both integer-valued).
 
-    Cell ``[i, j]`` holds rows with ``i`` x-points below ``x`` and ``j`` y-points below ``y``. The grid size is
-    bounded by the point counts, not by the data.
-    """
-    xs, ys = _check_points(x_points), _check_points(y_points)
-    staged = rank_below(df.select(x.alias("_x"), y.alias("_y")), F.col("_x"), xs, "_i")
-    staged = rank_below(staged, F.col("_y"), ys, "_j")
-    grid = np.zeros((len(xs) + 1, len(ys) + 1), dtype=np.int64)
-    for row in staged.dropna(subset=["_i", "_j"]).groupBy("_i", "_j").count().collect():
-        grid[int(row["_i"]), int(row["_j"])] = int(row["count"])
-    return xs, ys, grid
+def totals_at_or_before(df: DataFrame, value: str, points: DataFrame, point: str, name: str, weight: str | None = None) -> DataFrame:
+    """For every distinct non-NULL ``point`` of ``points``: ``name``, the sum of ``weight`` (default 1) over rows of ``df``
+    whose ``value`` is at or before it. Rows with a NULL ``value`` do not count."""
+    amount = F.sum(F.col(weight)) if weight else F.count(F.lit(1))
+    rows = df.filter(F.col(value).isNotNull()).groupBy(F.col(value).alias("_at")).agg(amount.cast("bigint").alias("_w"))
+    asked = points.filter(F.col(point).isNotNull()).select(F.col(point).alias("_at")).distinct()
+    both = rows.withColumn("_asks", F.lit(False)).unionByName(
+        asked.select("_at", F.lit(0).cast("bigint").alias("_w"), F.lit(True).alias("_asks"))
+    )
+    summed = running_sum(both, ["_at", "_asks"], F.col("_w"), name)
+    return summed.filter("_asks").select(F.col("_at").alias(point), name)

@@ -1,63 +1,22 @@
 """Dense surrogate keys for new rows, continuing above a high-water mark.
 
-A global ``row_number()`` without a partition runs in one task, and ``monotonically_increasing_id`` is neither
-dense nor stable. Instead the rows are split into ranges of the leading ordering key cut at its approximate
-quantiles (so clustered keys still give ranges of similar size), each range is counted (a partial aggregation
-into at most ``buckets`` rows), the counts become running offsets, and rows are numbered inside their range
-with a window partitioned by range. The offsets table is bounded by ``buckets`` and is
-broadcast; the numbering itself is a parallel sort per range. The result does not depend on how the input is
-partitioned.
-
-The input is usually the result of joins and aggregations, and the cut points, the range counts and the
-numbering each read it, so it is checkpointed once (to the session's shared checkpoint folder) and the three
-passes read the stored rows instead of recomputing them.
+A global ``row_number()`` without a partition runs in one task, and ``monotonically_increasing_id`` is neither dense nor
+stable. A running count over ranges of the ordering columns is both, and does not depend on how the input is partitioned.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.operators.asof import rank_below
-from orderflow.session import checkpoint_root
-
-DEFAULT_BUCKETS = 4096
+from orderflow.operators.asof import running_sum
 
 
-def assign_identity(
-    df: DataFrame,
-    order_by: list[str] | str,
-    start: int,
-    name: str,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """``df`` plus column ``name`` = ``start`` + 1, 2, ... in ``order_by`` order (first column numeric)."""
+def assign_identity(df: DataFrame, order_by: list[str] | str, start: int, name: str) -> DataFrame:
+    """``df`` plus column ``name`` = ``start`` + 1, 2, ... in ``order_by`` order, NULLs first."""
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
-    lead = order_by[0]
-    checkpoint_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.filter(F.col(lead).isNotNull()).approxQuantile(lead, probs, 1.0 / (4 * buckets))
-    points = sorted({int(c) for c in cuts})
-    keyed = rank_below(df, F.col(lead), points, "_range").withColumn(
-        "_range", F.coalesce(F.col("_range"), F.lit(-1))
-    )
-    counts = sorted(keyed.groupBy("_range").count().collect())
-    if not counts:
-        return df.withColumn(name, F.lit(None).cast("bigint"))
-    offsets = list(accumulate([0] + [r["count"] for r in counts[:-1]]))
-    spark = df.sparkSession
-    offset_df = spark.createDataFrame(
-        [(r["_range"], int(o)) for r, o in zip(counts, offsets)], "_range int, _offset bigint"
-    )
-    w = Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    return (
-        keyed.join(F.broadcast(offset_df), on="_range", how="inner")
-        .withColumn(name, F.lit(int(start)) + F.col("_offset") + F.row_number().over(w))
-        .drop("_range", "_offset")
-    )
+    numbered = running_sum(df, order_by, F.lit(1).cast("bigint"), name)
+    return numbered.withColumn(name, F.col(name) + F.lit(int(start)))
 
 
 def high_water(df: DataFrame, key: str) -> int:

@@ -17,7 +17,7 @@ def generate_series(spark: SparkSession, lo: int, hi: int, name: str = "i") -> D
     """Integers ``lo..hi`` inclusive as a distributed range (empty when ``lo > hi``)."""
     if lo > hi:
         return spark.range(0).select(F.col("id").alias(name))
-    return spark.range(lo, hi + 1).select(F.col("id").alias(name))
+    return spark.range(hi - lo + 1).select((F.lit(lo).cast("bigint") + F.col("id")).alias(name))
 
 
 def repeat_rows(df: DataFrame, lo: int, hi: int, name: str = "i") -> DataFrame:
@@ -39,5 +39,6 @@ def repeat_rows(df: DataFrame, lo: int, hi: int, name: str = "i") -> DataFrame:
     spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     starts = starts.repartition(max(spread, 1))
     first = F.lit(lo).cast("bigint") + F.col("_chunk") * F.lit(CHUNK)
-    last = F.least(first + F.lit(CHUNK - 1), F.lit(hi).cast("bigint"))
+    # Compared before anything is added, so that a range may end at the largest 64-bit number.
+    last = F.when(first > F.lit(hi - CHUNK + 1), F.lit(hi).cast("bigint")).otherwise(first + F.lit(CHUNK - 1))
     return starts.withColumn(name, F.explode(F.sequence(first, last))).drop("_chunk")

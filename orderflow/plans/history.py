@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.expressions import ts_literal
-from orderflow.operators.asof import grid_counts, micros, rank_at_or_below, to_micros, totals_at_or_before
+from orderflow.operators.asof import micros, running_sum, totals_at_or_before
 from orderflow.operators.neighbors import with_neighbor
 from orderflow.operators.replay import (
     BASE_SNAPSHOT_ID,
@@ -269,63 +268,36 @@ def run_compact_change_feed(spark: SparkSession, root: str) -> DataFrame:
 COMPACT_CHANGE_FEED_SQL = "SELECT DISTINCT * FROM row_changes ORDER BY seq"
 
 
-def _completed_snapshots(snapshots: DataFrame) -> list:
-    """Completed snapshots sorted by time; of several taken at one instant the one with the most changes."""
-    rows = (
+def _completed_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Completed snapshots by time; of several taken at one instant the one with the most changes."""
+    return (
         snapshots.filter((F.col("state") == "completed") & F.col("last_seq").isNotNull())
         .groupBy("taken_at")
-        .agg(F.max_by("snapshot_id", "last_seq").alias("snapshot_id"), F.max("last_seq").alias("last_seq"))
-        .orderBy("taken_at")
-        .collect()
+        .agg(F.max_by("snapshot_id", "last_seq").alias("snapshot_id"), F.max("last_seq").alias("base_seq"))
     )
-    return rows
 
 
 def resolve_recovery_targets(markers: DataFrame, snapshots: DataFrame, changes: DataFrame) -> DataFrame:
     """Per marker: the latest completed snapshot at or before its time and the distinct changes to replay.
 
-    As-of lookup of each marker time among the snapshot times, and a count of distinct changes with
-    ``seq > base_seq`` and ``ts <= T`` for every marker at once: the changes are binned on a grid cut by the
-    marker times and the snapshot sequence numbers, and the grid's running sums answer each marker.
+    The number of snapshots at or before a marker names the latest one. Commit times never fall as ``seq`` grows, so
+    the changes with ``seq > base_seq`` and ``ts <= T`` are those up to T less those up to ``base_seq``.
     """
-    spark = markers.sparkSession
-    snaps = _completed_snapshots(snapshots)
-    snap_times = [to_micros(r["taken_at"]) for r in snaps]
-    snap_df = spark.createDataFrame(
-        [(i, r["snapshot_id"], int(r["last_seq"])) for i, r in enumerate(snaps)],
-        "_s int, snapshot_id string, base_seq bigint",
-    )
-    m = rank_at_or_below(markers, micros(F.col("recorded_at")), snap_times, "_s")
-    m = m.join(F.broadcast(snap_df), on="_s", how="left")
-
-    targets = m.filter(F.col("snapshot_id").isNotNull()).select(
-        micros(F.col("recorded_at")).cast("bigint").alias("t"), "base_seq"
-    ).distinct().collect()
-    counts = []
-    if targets:
-        xs_points = [int(r["t"]) for r in targets]
-        ys_points = [int(r["base_seq"]) for r in targets]
-        distinct = distinct_changes(changes.select("seq", "ts"))
-        xs, ys, grid = grid_counts(distinct, micros(F.col("ts")), xs_points, F.col("seq"), ys_points)
-        below_t = np.cumsum(grid, axis=0)
-        above_b = np.cumsum(below_t[:, ::-1], axis=1)[:, ::-1]
-        xi = {v: i for i, v in enumerate(xs)}
-        yi = {v: i for i, v in enumerate(ys)}
-        for r in targets:
-            a, c = xi[int(r["t"])], yi[int(r["base_seq"])]
-            total = int(above_b[a, c + 1]) if c + 1 < above_b.shape[1] else 0
-            counts.append((int(r["t"]), int(r["base_seq"]), total))
-    count_df = spark.createDataFrame(counts, "_t bigint, base_seq bigint, changes_to_replay bigint")
-    joined = m.withColumn("_t", micros(F.col("recorded_at")).cast("bigint")).join(
-        F.broadcast(count_df), on=["_t", "base_seq"], how="left"
-    )
+    numbered = running_sum(_completed_snapshots(snapshots), ["taken_at"], F.lit(1).cast("bigint"), "_s")
+    reached = totals_at_or_before(numbered, "taken_at", markers, "recorded_at", "_s")
+    snaps = numbered.select("_s", "snapshot_id", "base_seq")
+    m = markers.join(reached, on="recorded_at", how="left").join(snaps, on="_s", how="left")
+    distinct = distinct_changes(changes.select("seq", "ts"))
+    up_to_time = totals_at_or_before(distinct, "ts", markers, "recorded_at", "_by_time")
+    up_to_base = totals_at_or_before(distinct, "seq", snaps, "base_seq", "_by_seq")
+    joined = m.join(up_to_time, on="recorded_at", how="left").join(up_to_base, on="base_seq", how="left")
     return joined.select(
         F.col("id").alias("marker_id"),
         "phase",
         "recorded_at",
         "snapshot_id",
         "base_seq",
-        "changes_to_replay",
+        F.when(F.col("snapshot_id").isNotNull(), F.greatest(F.col("_by_time") - F.col("_by_seq"), F.lit(0))).cast("bigint").alias("changes_to_replay"),
         F.col("snapshot_id").isNotNull().alias("recoverable"),
     )
 
@@ -417,16 +389,8 @@ def order_counts_at_markers(
     events = base_rows.unionByName(moves).dropDuplicates(["order_id", "seq"])
     flips = liveness_flips(events)
     eligible = markers.filter(F.col("recorded_at").isNotNull() & (F.col("recorded_at") >= ts_literal(base_time)))
-    points = [
-        to_micros(r["recorded_at"]) for r in eligible.select("recorded_at").distinct().collect()
-    ]
-    live = totals_at_or_before(flips, micros(F.col("ts")).cast("bigint"), points, F.col("w"))
-    live_df = spark.createDataFrame([(p, c) for p, c in live.items()], "_t bigint, live_orders bigint")
-    return (
-        eligible.withColumn("_t", micros(F.col("recorded_at")).cast("bigint"))
-        .join(F.broadcast(live_df), on="_t", how="left")
-        .select(F.col("id").alias("marker_id"), "recorded_at", F.coalesce("live_orders", F.lit(0)).cast("bigint").alias("live_orders"))
-    )
+    live = totals_at_or_before(flips, "ts", eligible, "recorded_at", "live_orders", "w")
+    return eligible.join(live, on="recorded_at", how="left").select(F.col("id").alias("marker_id"), "recorded_at", "live_orders")
 
 
 def run_order_counts_at_markers(spark: SparkSession, root: str) -> DataFrame:

@@ -13,34 +13,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.session import scratch_path
-from orderflow.sources.tables import ORDER_ITEMS, ORDERS, scan_table
+from orderflow.sources.tables import ORDER_ITEMS, ORDERS, TableSpec, scan_table
 
+#: Begins the name of each value's folder.
+FOLDER_MARK = "is "
 
-def cluster_table(df: DataFrame, path: str, partition_col: str, order_col: str, files_per_value: int = 8) -> None:
-    """Write ``df`` partitioned by ``partition_col`` with ``order_col`` ranges per file, newest first.
 
-    ``repartitionByRange`` on (partition value, order column descending) gives each task a contiguous slice, and
-    ``sortWithinPartitions`` orders rows inside each file. NULL partition values get their own folder.
+def cluster_table(df: DataFrame, path: str, partition_col: str, order_col: str) -> None:
+    """Write ``df`` in one folder per value of ``partition_col`` with ``order_col`` ranges per file, newest first.
+
+    ``repartitionByRange`` on (partition value, order column descending) gives each task a contiguous slice, whose
+    number follows the size of the data, and ``sortWithinPartitions`` orders rows inside each file. Folders are named by
+    ``FOLDER_MARK`` and the value, so that an empty text is told apart from NULL and digits stay text.
     """
-    n = max(1, files_per_value) * 8
     (
-        df.repartitionByRange(n, F.col(partition_col).asc_nulls_first(), F.col(order_col).desc_nulls_last())
+        df.repartitionByRange(F.col(partition_col).asc_nulls_first(), F.col(order_col).desc_nulls_last())
         .sortWithinPartitions(F.col(partition_col).asc_nulls_first(), F.col(order_col).desc_nulls_last())
+        .withColumn(partition_col, F.concat(F.lit(FOLDER_MARK), F.col(partition_col)))
         .write.mode("errorifexists")
         .partitionBy(partition_col)
         .parquet(path)
     )
 
 
-def read_clustered(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_clustered(spark: SparkSession, path: str, spec: TableSpec, partition_col: str) -> DataFrame:
+    """The table as it was written; a filter on ``partition_col`` reads only that value's folder."""
+    stored = spark.read.schema(spec.schema).parquet(path)
+    value = F.substring(F.col(partition_col), len(FOLDER_MARK) + 1, 1 << 30)
+    return stored.withColumn(partition_col, value).select(*spec.column_names)
 
 
 def run_cluster_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rewrite the orders table clustered by status and order date; returns the table read back."""
     path = out or scratch_path(spark, "orders_clustered")
     cluster_table(scan_table(spark, root, ORDERS), path, "status", "order_date")
-    return read_clustered(spark, path, ORDERS.column_names)
+    return read_clustered(spark, path, ORDERS, "status")
 
 
 CLUSTER_TABLE_SQL = "SELECT order_id, customer_id, order_date, total_amount, status FROM purchases"

@@ -125,7 +125,8 @@ def _upsert_customers_by_index(customers: DataFrame, rows: DataFrame, now: datet
 
 
 def write_heavy_load(tables: TableSet, now: datetime, seed: int, run: int = 1) -> None:
-    """The seven marked phases of the write-heavy job on ``tables``."""
+    """The seven marked phases of the write-heavy job on ``tables``; the markers are then listed in id order in
+    ``marker_list`` in the tables' working folder."""
 
     def mark(phase: int) -> None:
         tables.commit(markers=marker_log(tables["markers"], f"phase_{phase}", PHASE_MARKERS[phase - 1], now))
@@ -152,6 +153,8 @@ def write_heavy_load(tables: TableSet, now: datetime, seed: int, run: int = 1) -
     tables.commit(payloads=append(tables["payloads"], generate_payloads(tables["payloads"], 200, 500, now)))
     mark(6)
     mark(7)
+    listed = tables["markers"].orderBy(F.col("id").asc_nulls_last())
+    listed.write.parquet(f"{tables.work}/marker_list/run={run}")
 
 
 def run_write_heavy_load(

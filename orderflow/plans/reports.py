@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.expressions import trunc_hour
@@ -58,6 +58,13 @@ ORDER BY revenue DESC NULLS FIRST, country ASC NULLS LAST
 """
 
 
+def _mean_half_up(total: str, count: str) -> Column:
+    """``total / count`` of money rounded half up to six places, by whole-number division, so that it is rounded once."""
+    millionths = f"CAST(CAST({total} AS DECIMAL(28,2)) * CAST(1000000 AS DECIMAL(7,0)) AS DECIMAL(36,0))"
+    halves = f"CAST(2 * {millionths} + {count} AS DECIMAL(38,0)) div CAST(2 * {count} AS DECIMAL(20,0))"
+    return F.expr(f"CASE WHEN {count} > 0 THEN CAST(CAST({halves} AS DECIMAL(14,0)) * 0.000001 AS DECIMAL(14,6)) END")
+
+
 def sales_by_category(products: DataFrame, items: DataFrame) -> DataFrame:
     """``category, items_sold, total_sales, avg_price`` over lines with a known product, highest sales first.
 
@@ -81,7 +88,7 @@ def sales_by_category(products: DataFrame, items: DataFrame) -> DataFrame:
         "category",
         "items_sold",
         "total_sales",
-        (F.col("price_sum") / F.col("price_n")).cast("decimal(14,6)").alias("avg_price"),
+        _mean_half_up("price_sum", "price_n").alias("avg_price"),
     ).orderBy(F.col("total_sales").desc_nulls_first(), F.col("category").asc_nulls_last())
 
 

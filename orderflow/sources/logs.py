@@ -4,7 +4,7 @@ A line is well formed when, after stripping surrounding blanks and tabs, it is a
 ``level, ts, logger, msg, logging_pod`` are read as text (absent ones NULL, extra ones ignored) and ``ts`` - an
 ISO-8601 UTC time ending in ``Z``, with or without microseconds - becomes a ``timestamp_ntz`` in UTC. Anything
 else (cut short, plain text, trailing text) is malformed: its parsed fields are NULL and ``raw`` keeps the line.
-Parsing is ``from_json`` with a corrupt-record column, JVM-side.
+Each line is parsed as the only element of a JSON array, so that text after the object makes it malformed.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LOG_FIELDS = ["level", "ts", "logger", "msg", "logging_pod"]
-_JSON_SCHEMA = "level string, ts string, logger string, msg string, logging_pod string, _corrupt string"
+_JSON_SCHEMA = "array<struct<level: string, ts: string, logger: string, msg: string, logging_pod: string>>"
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]'Z'"
 
 RECORD_COLUMNS = ["log_offset", "pod", "level", "ts", "logger", "msg", "logging_pod", "malformed", "raw"]
@@ -28,11 +28,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """``log_offset, pod, line`` rows to ``log_offset, pod, level, ts, logger, msg, logging_pod, malformed, raw``."""
     stripped = F.trim(F.col("line"), F.lit(" \t"))
     parsed = lines.withColumn("_s", stripped).withColumn(
-        "_j", F.from_json(F.col("_s"), _JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+        "_a", F.from_json(F.concat(F.lit("["), F.col("_s"), F.lit("]")), _JSON_SCHEMA, {"allowSingleQuotes": "false"})
     )
+    parsed = parsed.withColumn("_j", F.get("_a", F.lit(0)))
     ok = (
-        F.col("_j").isNotNull()
-        & F.col("_j._corrupt").isNull()
+        (F.size("_a") == 1)
+        & F.col("_j").isNotNull()
         & F.col("_s").startswith("{")
         & F.col("_s").endswith("}")
     )

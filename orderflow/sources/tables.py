@@ -6,6 +6,7 @@ states them; the checks in ``orderflow.operators.constraints`` enforce the spec
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -174,13 +175,26 @@ def _schema_of(schema: StructType | str) -> StructType:
 def read_declared(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read Parquet at ``path`` with a declared schema, failing on a file that does not match it.
 
-    Spark would fill a missing column with NULLs and widen some types silently; instead the footer schema is
-    compared with the declaration first (a metadata read), and any missing column or other type is an error.
+    Spark would fill a missing column with NULLs and widen some types silently; instead the footer schema of every file is
+    compared with the declaration first (metadata reads), and any missing column or other type is an error.
     A missing path fails in the footer read.
     """
     use_utc(spark)
     declared = _schema_of(schema)
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    whole = spark.read.parquet(path)
+    files = whole.inputFiles()
+    if len(files) < 2:
+        _compare(path, whole.schema, declared)
+    else:
+        with ThreadPoolExecutor(16) as pool:
+            for file, stored in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+                _compare(file, stored, declared)
+    return spark.read.schema(declared).parquet(path)
+
+
+def _compare(path: str, found: StructType, declared: StructType) -> None:
+    """Fail if a declared column is missing from a file's schema or has another type there."""
+    stored = {f.name: f.dataType for f in found.fields}
     problems = []
     for f in declared.fields:
         if f.name not in stored:
@@ -189,7 +203,6 @@ def read_declared(spark: SparkSession, path: str, schema: StructType | str) -> D
             problems.append(f"column {f.name} is {stored[f.name].simpleString()}, declared {f.dataType.simpleString()}")
     if problems:
         raise ValueError(f"{path} does not match its declared schema: " + "; ".join(problems))
-    return spark.read.schema(declared).parquet(path)
 
 
 def scan_table(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:

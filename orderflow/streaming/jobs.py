@@ -315,16 +315,16 @@ def change_rate_stream(
 ) -> DataFrame:
     """Changes per window of commit time, emitted once the watermark (largest ``ts`` minus ``delay``) passes.
 
-    Repeated deliveries are dropped within the watermark (the state of a ``seq`` is kept until the watermark
-    passes its commit time), changes arriving after their window closed are dropped, and each window is written
-    once, in append mode. Returns the emitted windows.
+    Repeated deliveries are dropped while their window is open (the state of a ``seq`` is kept as long as its window),
+    changes arriving after their window closed are dropped, and each window is written once, in append mode. Returns the emitted windows.
     """
     changes = read_stream(spark, source, CHANGES_SCHEMA, max_files).withColumn("_event", F.col("ts").cast("timestamp"))
     delay_text = f"{int(delay.total_seconds())} seconds"
     counted = (
         changes.withWatermark("_event", delay_text)
-        .dropDuplicatesWithinWatermark(["seq"])
-        .groupBy(F.window("_event", f"{int(interval.total_seconds())} seconds").alias("w"))
+        .select("seq", F.window("_event", f"{int(interval.total_seconds())} seconds").alias("w"))
+        .dropDuplicates(["seq", "w"])
+        .groupBy("w")
         .agg(F.count(F.lit(1)).cast("bigint").alias("changes"))
         .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "changes")
     )

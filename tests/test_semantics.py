@@ -59,8 +59,8 @@ def test_null_revenue_sorts_first(spark):
 
 def test_identity_is_dense_and_partition_independent(spark):
     df = spark.range(1, 2001).select((F.col("id") * 7).alias("k"))
-    one = assign_identity(df.coalesce(1), "k", 100, "new", buckets=16)
-    many = assign_identity(df.repartition(7), "k", 100, "new", buckets=16)
+    one = assign_identity(df.coalesce(1), "k", 100, "new")
+    many = assign_identity(df.repartition(7), "k", 100, "new")
     a = sorted((r["k"], r["new"]) for r in one.collect())
     b = sorted((r["k"], r["new"]) for r in many.collect())
     assert a == b
@@ -263,7 +263,7 @@ def test_identity_with_clustered_keys(spark):
     wide = spark.range(0, 2000).select((F.col("id") * 1_000_000).alias("k"))
     narrow = spark.range(0, 1000).select((F.lit(5_000_000_000) + F.col("id")).alias("k"))
     df = wide.unionByName(narrow)
-    out = sorted((r["k"], r["new"]) for r in assign_identity(df, "k", 0, "new", buckets=32).collect())
+    out = sorted((r["k"], r["new"]) for r in assign_identity(df, "k", 0, "new").collect())
     assert [n for _, n in out] == list(range(1, 3001))
 
 
