@@ -75,15 +75,6 @@ def cycle(values: list, i: Column) -> Column:
     return pick(values, i % F.lit(len(values)))
 
 
-def uniform_between(seed: int, tag: str, key, lo: float, span: float) -> Column:
-    return F.lit(float(lo)) + uniform(seed, tag, key) * F.lit(float(span))
-
-
-def epoch_seconds(ts: Column) -> Column:
-    """Seconds since the epoch with the microsecond fraction, for a ``timestamp_ntz`` read as UTC."""
-    return F.unix_micros(ts.cast("timestamp")).cast("double") / F.lit(1e6)
-
-
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds with the microsecond fraction, as a double (exact microsecond difference)."""
     diff = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))

@@ -44,11 +44,6 @@ def check_unique(df: DataFrame, key: str, col: str) -> DataFrame:
     return present.join(repeated, on=col, how="inner").select(key, col, "occurrences")
 
 
-def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
-    """Key values held by more than one row (one row per offending row)."""
-    return check_unique(df, key, key).select(key)
-
-
 def check_foreign_key(child: DataFrame, row_key: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` names no parent row: ``row_key``, ``column`` name, ``missing_id``."""
     parent_keys = parent.select(F.col(parent_column).alias(column)).filter(F.col(column).isNotNull())

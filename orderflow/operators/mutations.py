@@ -41,11 +41,6 @@ def delete_keys(df: DataFrame, keys: DataFrame, key: str, broadcast_ok: bool) ->
     return df.join(right, on=key, how="left_anti")
 
 
-def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
-    """Remove rows where ``predicate`` is true; a NULL predicate keeps the row."""
-    return df.filter(~F.coalesce(predicate, F.lit(False)))
-
-
 def not_in(df: DataFrame, column: str, sub: DataFrame, sub_column: str) -> DataFrame:
     """SQL ``column NOT IN (SELECT sub_column FROM sub)`` with its NULL rules.
 
@@ -61,7 +56,7 @@ def not_in(df: DataFrame, column: str, sub: DataFrame, sub_column: str) -> DataF
         return df
     if stats["nulls"] > 0:
         return df.limit(0)
-    keys = sub.select(F.col(sub_column).alias(column))
+    keys = sub.select(F.col(sub_column).alias(column)).distinct()
     return df.filter(F.col(column).isNotNull()).join(keys, on=column, how="left_anti")
 
 

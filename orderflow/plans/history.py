@@ -478,5 +478,3 @@ FROM row_changes GROUP BY CAST(ts AS DATE)
 
 
 RETENTION_PLAN_SQL = _retention_sql(HISTORY_END, timedelta(days=1))
-
-ORDER_COLUMNS_OUT = ORDER_COLUMNS

@@ -7,7 +7,6 @@ that each hold a contiguous range of order dates, newest first, so row-group sta
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,8 +118,3 @@ PROFILE_TABLE_SQL = _profile_sql("purchases", ORDERS.column_names)
 
 def run_profile_table_approx(spark: SparkSession, root: str) -> DataFrame:
     return profile(scan_table(spark, root, ORDER_ITEMS), approximate=True)
-
-
-def union_all(dfs: list[DataFrame]) -> DataFrame:
-    """Positional bag union; the first input names the columns."""
-    return reduce(DataFrame.union, dfs)

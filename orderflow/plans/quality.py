@@ -20,7 +20,7 @@ from orderflow.operators.constraints import (
     rule_violations,
 )
 from orderflow.operators.replay import ORDER_COLUMNS, ORDER_IMAGE, keep_latest
-from orderflow.session import scratch_path
+from orderflow.session import checkpoint_root, scratch_path
 from orderflow.sources.tables import (
     CUSTOMERS,
     ORDER_ITEMS,
@@ -154,11 +154,13 @@ def load_order_tables(spark: SparkSession, raw_root: str, out: str) -> DataFrame
     lineage. The quarantine (``out/quarantine``) holds ``table_name, row_id, reason`` with reasons joined by
     commas. Returns ``table_name, rows_read, rows_accepted, rows_rejected``.
     """
+    checkpoint_root(spark)
     raw = read_shop(spark, raw_root)
     quarantine = f"{out.rstrip('/')}/quarantine"
 
     def split(name: str, flagged: DataFrame, spec) -> DataFrame:
         """Write accepted rows of ``flagged`` (no reasons) as ``spec`` and rejected ones to the quarantine."""
+        flagged = flagged.checkpoint()  # joined and judged once for both
         accepted_path = table_path(out, spec.stored_as)
         flagged.filter(F.size("_reasons") == 0).select(*spec.column_names).write.mode("errorifexists").parquet(
             accepted_path
@@ -200,7 +202,8 @@ def load_order_tables(spark: SparkSession, raw_root: str, out: str) -> DataFrame
         ),
         PRODUCTS,
     )
-    known_customers = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
+    # Stored keys leave the join its own shuffle on both sides, so that Spark can split a customer or product with many rows.
+    known_customers = customers.select("customer_id").distinct().withColumn("_known", F.lit(True)).checkpoint()
     orders = split(
         "purchases",
         raw["orders"]
@@ -214,8 +217,8 @@ def load_order_tables(spark: SparkSession, raw_root: str, out: str) -> DataFrame
         ),
         ORDERS,
     )
-    known_orders = orders.select("order_id").distinct().withColumn("_order_ok", F.lit(True))
-    known_products = products.select("product_id").distinct().withColumn("_product_ok", F.lit(True))
+    known_orders = orders.select("order_id").distinct().withColumn("_order_ok", F.lit(True)).checkpoint()
+    known_products = products.select("product_id").distinct().withColumn("_product_ok", F.lit(True)).checkpoint()
     accepted_lines = split(
         "purchase_lines",
         raw["order_items"]

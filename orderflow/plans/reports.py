@@ -184,7 +184,7 @@ UNION ALL SELECT 'WAL Demo Blobs', CAST(COUNT(*) AS BIGINT) FROM payloads
 
 def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders that no order line refers to; lines with a NULL order id belong to no order."""
-    refs = items.select("order_id").filter(F.col("order_id").isNotNull())
+    refs = items.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
     return orders.join(refs, on="order_id", how="left_anti")
 
 
