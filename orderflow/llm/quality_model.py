@@ -8,7 +8,6 @@ scoring is linear in the number of features.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
