@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.components import connected_components
+from orderflow.llm.id_filter import marks, may_be_in
 from orderflow.llm.text_arrays import hashed_words, mix, text_slices
 from orderflow.session import checkpoint_root, scratch_path
 
@@ -31,8 +32,6 @@ _ORDER_BITS = np.uint64(20)
 _DRAWS = np.random.default_rng(11)
 _FACTORS = _DRAWS.integers(1, 1 << 63, 2 * POOL, dtype=np.uint64) | np.uint64(1)
 _SHIFTS = _DRAWS.integers(1, 1 << 63, 2 * POOL, dtype=np.uint64)
-#: Size in bits of the filter that picks the texts to compare; it bounds what is sent to all tasks at 8 MB.
-_FILTER_BITS = 1 << 26
 
 
 def shingle_sets(raw: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -47,10 +46,10 @@ def shingle_sets(raw: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[n
         if end - begin >= width:
             yield np.unique(runs[begin : end - width + 1])
         elif end > begin:
-            whole = np.uint64(end - begin)
+            whole = np.array([end - begin], np.uint64)
             for word in words[begin:end]:
-                whole = mix(np.array([whole * np.uint64(0x9E3779B97F4A7C15) + word]))[0]
-            yield np.array([whole], np.uint64)
+                whole = mix(whole * np.uint64(0x9E3779B97F4A7C15) + word)
+            yield whole
         else:
             yield np.zeros(0, np.uint64)
 
@@ -140,16 +139,10 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows(2, np.array([x[0] for x in ends], np.int64), np.array([x[1] for x in ends], np.int64))
 
 
-def _filter_places(ids: np.ndarray) -> np.ndarray:
-    return (mix(ids.view(np.uint64)) % np.uint64(_FILTER_BITS)).astype(np.int64)
-
-
 def _sets_of(width: int, wanted: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(wanted, np.uint8)
         for batch in batches:
-            places = _filter_places(batch.column(0).to_numpy(zero_copy_only=False))
-            batch = batch.filter(pa.array((bits[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1))
+            batch = batch.filter(pa.array(may_be_in(wanted, batch.column(0).to_numpy(zero_copy_only=False))))
             for first, raw, offsets in text_slices(batch.column(1)):
                 sets = list(shingle_sets(raw, offsets, width))
                 ends = np.cumsum([0, *map(len, sets)])
@@ -162,23 +155,10 @@ def _sets_of(width: int, wanted: bytes):
     return run
 
 
-def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The set bits of the filter, as bytes that are not zero."""
-    bits = np.zeros(_FILTER_BITS // 8, np.uint8)
-    for batch in batches:
-        places = _filter_places(batch.column(0).to_numpy(zero_copy_only=False))
-        np.bitwise_or.at(bits, places >> 3, (1 << (places & 7)).astype(np.uint8))
-    full = np.flatnonzero(bits)
-    yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(bits[full].astype(np.int64))], names=["place", "bits"])
-
-
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
     ids = pairs.select("a").union(pairs.select("b")).distinct()
-    found = ids.mapInArrow(_marked, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
-    bits = np.zeros(_FILTER_BITS // 8, np.uint8)
-    bits[found["place"].to_numpy()] = found["bits"].to_numpy()
-    sets = texts.mapInArrow(_sets_of(width, bits.tobytes()), "id long, shingles array<long>")
+    sets = texts.mapInArrow(_sets_of(width, marks(ids)), "id long, shingles array<long>")
     path = scratch_path(texts.sparkSession, "shingle-sets")
     sets.dropDuplicates(["id"]).write.parquet(path)
     sets = texts.sparkSession.read.parquet(path)
