@@ -35,13 +35,13 @@ def check_unique(df: DataFrame, key: str, col: str) -> DataFrame:
 
     Values compare exactly (case, blanks and Unicode form count). The values are counted with a partial
     aggregation (a value held by many rows collapses before the shuffle) and only the repeated ones are joined
-    back; a window partitioned by the value would instead send all rows of a hot value to one task.
+    back. Dealing these out anew lets Spark see how few they are and broadcast them or, if they are many, split the rows of a hot value.
     """
     present = df.filter(F.col(col).isNotNull())
     repeated = (
         present.groupBy(col).agg(F.count(F.lit(1)).alias("occurrences")).filter(F.col("occurrences") > 1)
     )
-    return present.join(repeated, on=col, how="inner").select(key, col, "occurrences")
+    return present.join(repeated.repartition(F.xxhash64(col)), on=col, how="inner").select(key, col, "occurrences")
 
 
 def check_foreign_key(child: DataFrame, row_key: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
@@ -73,6 +73,10 @@ def required_columns(spec: TableSpec) -> list[str]:
     return [c.name for c in spec.columns if not c.nullable and c.name != spec.key]
 
 
+def _violation(rule: str, column: str) -> F.Column:
+    return F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column"))
+
+
 def rule_violations(
     table_name: str,
     df: DataFrame,
@@ -85,20 +89,17 @@ def rule_violations(
     ``length`` for text over its limit, ``foreign_key`` for references that name no row of the given parent.
     """
     key = spec.key
+    # Rules on single rows are judged in one pass.
+    broken = [F.when(F.col(c).isNull(), _violation("not_null", c)) for c in required_columns(spec)]
+    broken += [F.when(F.char_length(F.col(c)) > n, _violation("length", c)) for c, n in length_limits(spec).items()]
     out = []
-    for c in required_columns(spec):
-        out.append(df.filter(F.col(c).isNull()).select(F.col(key).alias("row_id"), F.lit("not_null").alias("rule"), F.lit(c).alias("column")))
+    if broken:
+        found = F.filter(F.array(*broken), lambda v: v.isNotNull())
+        out.append(df.select(F.col(key).alias("row_id"), F.explode(found).alias("v")).select("row_id", "v.rule", "v.column"))
     for c in (key, *spec.unique):
         out.append(
             check_unique(df, key, c).select(F.col(key).alias("row_id"), F.lit("unique").alias("rule"), F.lit(c).alias("column"))
         )
-    limits = length_limits(spec)
-    if limits:
-        out.append(
-            check_type_bounds(df, key, limits).select(
-                F.col(key).alias("row_id"), F.lit("length").alias("rule"), F.col("column")
-            )
-        )
     for fk in spec.foreign_keys:
         if parents and fk.parent in parents:
             out.append(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.expressions import ts_literal
 from orderflow.operators.neighbors import with_neighbor
+from orderflow.session import stored
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "total_amount", "status"]
 ORDER_IMAGE = ["customer_id", "order_date", "total_amount", "status"]
@@ -113,7 +114,7 @@ def versions(
     moves = considered_changes(changes, base_seq).select(
         key, "seq", "op", F.col("ts").alias("valid_from"), *image
     )
-    events = base_rows.unionByName(moves).dropDuplicates([key, "seq"])
+    events = stored(base_rows.unionByName(moves).dropDuplicates([key, "seq"]), "versions")
     with_next = with_neighbor(events, key, "seq", ["valid_from"], "next", "next_").withColumnRenamed(
         "next_valid_from", "valid_to"
     )

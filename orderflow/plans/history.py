@@ -27,7 +27,7 @@ from orderflow.operators.replay import (
     versions,
 )
 from orderflow.plans.reports import revenue_by_country
-from orderflow.session import scratch_path
+from orderflow.session import scratch_path, stored
 from orderflow.sources.tables import ORDERS, CUSTOMERS, path_exists, read_changes, read_snapshots, scan_table
 
 # Defaults of the runnable jobs: a target inside the recorded history and the end of that history.
@@ -36,7 +36,8 @@ HISTORY_END = datetime(2024, 4, 1, 0, 0, 0)
 DEFAULT_DELAYED_NOW = datetime(2024, 3, 15, 12, 0, 0)
 
 
-def _base(spark: SparkSession, root: str):
+def base_tables(spark: SparkSession, root: str):
+    """Orders at the base snapshot, the changes, the snapshots, and the base's last ``seq`` and time."""
     orders = scan_table(spark, root, ORDERS)
     changes = read_changes(spark, root)
     snapshots = read_snapshots(spark, root)
@@ -49,8 +50,9 @@ def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _replay_sql(target: datetime | None) -> str:
-    cut = f" AND ts <= TIMESTAMP '{target.isoformat(sep=' ')}'" if target is not None else ""
+def orders_as_of_sql(target: str | None) -> str:
+    """DuckDB text for the orders at ``target``, an SQL expression, or after all changes."""
+    cut = f" AND ts <= {target}" if target else ""
     return f"""
 WITH base AS (SELECT last_seq FROM snapshots WHERE snapshot_id = '{BASE_SNAPSHOT_ID}'),
 ch AS (SELECT DISTINCT * FROM row_changes WHERE seq > (SELECT last_seq FROM base){cut}),
@@ -62,9 +64,18 @@ WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.order_id = p.order_id)
 """
 
 
+def current_orders_sql() -> str:
+    """DuckDB text for the orders after all changes."""
+    return orders_as_of_sql(None)
+
+
+def _replay_sql(target: datetime) -> str:
+    return orders_as_of_sql(f"TIMESTAMP '{target}'")
+
+
 def run_table_as_of(spark: SparkSession, root: str, target: datetime = DEFAULT_TARGET) -> DataFrame:
     """The orders table as it stood at ``target`` (inclusive)."""
-    orders, changes, _, base_seq, _ = _base(spark, root)
+    orders, changes, _, base_seq, _ = base_tables(spark, root)
     return table_as_of(orders, base_seq, changes, "order_id", ORDER_IMAGE, target)
 
 
@@ -73,19 +84,19 @@ TABLE_AS_OF_SQL = _replay_sql(DEFAULT_TARGET)
 
 def run_current_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The latest orders table (base plus every change), written as a compacted table and read back."""
-    orders, changes, _, base_seq, _ = _base(spark, root)
+    orders, changes, _, base_seq, _ = base_tables(spark, root)
     current = table_as_of(orders, base_seq, changes, "order_id", ORDER_IMAGE, None)
     return _write_and_read(current, out or scratch_path(spark, "current_orders"))
 
 
-CURRENT_ORDERS_SQL = _replay_sql(None)
+CURRENT_ORDERS_SQL = current_orders_sql()
 
 
 def run_delayed_order_copy(
     spark: SparkSession, root: str, now: datetime = DEFAULT_DELAYED_NOW, delay: timedelta = timedelta(hours=1)
 ) -> DataFrame:
     """A delayed copy: the orders table as it stood at ``now - delay``."""
-    orders, changes, _, base_seq, _ = _base(spark, root)
+    orders, changes, _, base_seq, _ = base_tables(spark, root)
     return table_as_of(orders, base_seq, changes, "order_id", ORDER_IMAGE, now - delay)
 
 
@@ -122,6 +133,16 @@ def _marker_target(markers: DataFrame, marker_id: int | None):
     return row["id"], row["recorded_at"]
 
 
+def recovery_target(markers: DataFrame, marker_id: int | None, base_time: datetime) -> tuple[int, datetime]:
+    """A marker (by default the latest) and its time; fails if it is absent, has no time or precedes the base snapshot."""
+    mid, target = _marker_target(markers, marker_id)
+    if target is None:
+        raise ValueError(f"marker {mid} has no recorded time; it is not a recovery target")
+    if target < base_time:
+        raise ValueError(f"marker {mid} at {target} precedes the base snapshot taken at {base_time}")
+    return mid, target
+
+
 def recover_orders_to_marker(
     spark: SparkSession, root: str, marker_id: int | None = None, out: str | None = None
 ) -> DataFrame:
@@ -132,13 +153,8 @@ def recover_orders_to_marker(
     """
     from orderflow.sources.tables import MARKERS
 
-    orders, changes, _, base_seq, base_time = _base(spark, root)
-    markers = scan_table(spark, root, MARKERS)
-    mid, target = _marker_target(markers, marker_id)
-    if target is None:
-        raise ValueError(f"marker {mid} has no recorded time; it is not a recovery target")
-    if target < base_time:
-        raise ValueError(f"marker {mid} at {target} precedes the base snapshot taken at {base_time}")
+    orders, changes, _, base_seq, base_time = base_tables(spark, root)
+    _, target = recovery_target(scan_table(spark, root, MARKERS), marker_id, base_time)
     dest = out or scratch_path(spark, "recovered_orders")
     if path_exists(spark, dest):
         raise FileExistsError(f"recovery destination {dest} exists; recovery never writes in place")
@@ -154,7 +170,7 @@ def order_versions(
 
 def run_order_versions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every version of every order with its validity interval, written as a version table and read back."""
-    orders, changes, _, base_seq, base_time = _base(spark, root)
+    orders, changes, _, base_seq, base_time = base_tables(spark, root)
     table = order_versions(orders, changes, base_seq, base_time)
     return _write_and_read(table, out or scratch_path(spark, "order_versions"))
 
@@ -185,7 +201,7 @@ def order_status_transitions(orders: DataFrame, changes: DataFrame, base_seq: in
         "order_id", F.lit(None).cast("bigint").alias("seq"), F.lit("upsert").alias("op"), "status"
     )
     moves = considered_changes(changes, base_seq).select("order_id", "seq", "op", "status")
-    events = base_rows.unionByName(moves).dropDuplicates(["order_id", "seq"])
+    events = stored(base_rows.unionByName(moves).dropDuplicates(["order_id", "seq"]), "order_events")
     paired = with_neighbor(events, "order_id", "seq", ["op", "status"], "previous", "prev_").select(
         "op", F.col("status").alias("to_status"), "prev_op", F.col("prev_status").alias("from_status")
     )
@@ -202,7 +218,7 @@ def order_status_transitions(orders: DataFrame, changes: DataFrame, base_seq: in
 
 
 def run_order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
-    orders, changes, _, base_seq, _ = _base(spark, root)
+    orders, changes, _, base_seq, _ = base_tables(spark, root)
     return order_status_transitions(orders, changes, base_seq)
 
 
@@ -226,9 +242,10 @@ ORDER BY transitions DESC, from_status ASC NULLS FIRST, to_status ASC NULLS FIRS
 def changes_per_order(changes: DataFrame) -> DataFrame:
     """Per order: distinct changes, upserts, deletes, first and last seq and time, and the last operation.
 
-    One shuffle: the changes are clustered by order, de-duplicated on (order, seq) and aggregated in place.
+    Changes are de-duplicated by (order, seq) and counted per task before they meet by order, so that an order with many
+    changes is no burden to one task.
     """
-    distinct = changes.repartition("order_id").dropDuplicates(["order_id", "seq"])
+    distinct = changes.select("order_id", "seq", "ts", "op").dropDuplicates(["order_id", "seq"])
     return distinct.groupBy("order_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("changes"),
         F.count(F.when(F.col("op") == "upsert", 1)).cast("bigint").alias("upserts"),
@@ -387,7 +404,7 @@ def order_counts_at_markers(
     )
     moves = considered_changes(changes, base_seq).select("order_id", "seq", "ts", "op")
     events = base_rows.unionByName(moves).dropDuplicates(["order_id", "seq"])
-    flips = liveness_flips(events)
+    flips = liveness_flips(stored(events, "order_events"))
     eligible = markers.filter(F.col("recorded_at").isNotNull() & (F.col("recorded_at") >= ts_literal(base_time)))
     live = totals_at_or_before(flips, "ts", eligible, "recorded_at", "live_orders", "w")
     return eligible.join(live, on="recorded_at", how="left").select(F.col("id").alias("marker_id"), "recorded_at", "live_orders")
@@ -396,7 +413,7 @@ def order_counts_at_markers(
 def run_order_counts_at_markers(spark: SparkSession, root: str) -> DataFrame:
     from orderflow.sources.tables import MARKERS
 
-    orders, changes, _, base_seq, base_time = _base(spark, root)
+    orders, changes, _, base_seq, base_time = base_tables(spark, root)
     return order_counts_at_markers(scan_table(spark, root, MARKERS), orders, changes, base_seq, base_time)
 
 

@@ -7,12 +7,13 @@ that each hold a contiguous range of order dates, newest first, so row-group sta
 
 from __future__ import annotations
 
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.session import scratch_path
-from orderflow.sources.tables import ORDER_ITEMS, ORDERS, TableSpec, scan_table
+from orderflow.sources.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec, scan_table
 
 #: Begins the name of each value's folder.
 FOLDER_MARK = "is "
@@ -23,12 +24,13 @@ def cluster_table(df: DataFrame, path: str, partition_col: str, order_col: str)
 
     ``repartitionByRange`` on (partition value, order column descending) gives each task a contiguous slice, whose
     number follows the size of the data, and ``sortWithinPartitions`` orders rows inside each file. Folders are named by
-    ``FOLDER_MARK`` and the value, so that an empty text is told apart from NULL and digits stay text.
+    ``FOLDER_MARK`` and the value in URL encoding, so that an empty text is told apart from NULL, digits stay text and names are
+    ASCII whatever the value. File systems bound the length of names, mostly to 255 characters.
     """
     (
         df.repartitionByRange(F.col(partition_col).asc_nulls_first(), F.col(order_col).desc_nulls_last())
         .sortWithinPartitions(F.col(partition_col).asc_nulls_first(), F.col(order_col).desc_nulls_last())
-        .withColumn(partition_col, F.concat(F.lit(FOLDER_MARK), F.col(partition_col)))
+        .withColumn(partition_col, F.concat(F.lit(FOLDER_MARK), F.url_encode(partition_col)))
         .write.mode("errorifexists")
         .partitionBy(partition_col)
         .parquet(path)
@@ -38,7 +40,7 @@ def cluster_table(df: DataFrame, path: str, partition_col: str, order_col: str)
 def read_clustered(spark: SparkSession, path: str, spec: TableSpec, partition_col: str) -> DataFrame:
     """The table as it was written; a filter on ``partition_col`` reads only that value's folder."""
     stored = spark.read.schema(spec.schema).parquet(path)
-    value = F.substring(F.col(partition_col), len(FOLDER_MARK) + 1, 1 << 30)
+    value = F.url_decode(F.substring(F.col(partition_col), len(FOLDER_MARK) + 1, 1 << 30))
     return stored.withColumn(partition_col, value).select(*spec.column_names)
 
 
@@ -118,3 +120,22 @@ PROFILE_TABLE_SQL = _profile_sql("purchases", ORDERS.column_names)
 
 def run_profile_table_approx(spark: SparkSession, root: str) -> DataFrame:
     return profile(scan_table(spark, root, ORDER_ITEMS), approximate=True)
+
+
+#: The column that each table is grouped by, and the one that orders its files, largest first.
+LAYOUTS = ((CUSTOMERS, "country", "created_at"), (PRODUCTS, "category", "product_id"), (ORDERS, "status", "order_date"))
+
+
+def run_optimize_shop_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write customers by country, products by category and orders by status under ``out``; returns statistics of all columns.
+
+    Each copy is a folder named as its table, to be read by ``read_clustered``. Distinct values are estimated.
+    """
+    out = out or scratch_path(spark, "optimized")
+    for spec, group, order in LAYOUTS:
+        cluster_table(scan_table(spark, root, spec), f"{out}/{spec.stored_as}", group, order)
+    statistics = [
+        profile(scan_table(spark, root, spec), approximate=True).select(F.lit(spec.stored_as).alias("table_name"), "*")
+        for spec in (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
+    ]
+    return reduce(DataFrame.union, statistics)

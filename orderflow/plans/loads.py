@@ -53,7 +53,7 @@ PHASE_MARKERS = [
 
 
 class TableSet:
-    """The current folder of each table; ``commit`` writes new versions to a fresh folder and re-reads them."""
+    """The current state of each table; every step writes to a folder of its own and reads it back."""
 
     def __init__(self, spark: SparkSession, root: str, names: list[str], work: str):
         self.spark, self.work, self.step = spark, work, 0
@@ -62,12 +62,22 @@ class TableSet:
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
-    def commit(self, **changed: DataFrame) -> None:
+    def _written(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         self.step += 1
         folder = f"{self.work}/step={self.step}"
-        for name, df in changed.items():
+        for name, df in tables.items():
             write_table(df, folder, SHOP_TABLES[name])
-            self.tables[name] = scan_table(self.spark, folder, SHOP_TABLES[name])
+        return {name: scan_table(self.spark, folder, SHOP_TABLES[name]) for name in tables}
+
+    def commit(self, **changed: DataFrame) -> None:
+        """Replace tables by new versions."""
+        self.tables.update(self._written(changed))
+
+    def add(self, **rows: DataFrame) -> dict[str, DataFrame]:
+        """Add rows to tables, writing only these; returns them as written."""
+        added = self._written(rows)
+        self.tables.update({name: append(self.tables[name], new) for name, new in added.items()})
+        return added
 
     def counts(self, names: list[str]) -> DataFrame:
         return table_row_counts([(DISPLAY_NAMES[n], self.tables[n]) for n in names])
@@ -85,10 +95,10 @@ def order_load(tables: TableSet, now: datetime, seed: int, reports_out: str | No
     tables.commit(customers=append(tables["customers"], _customers_from_index(new_c, tables["customers"], now)))
 
     new_p = generate_products(tables["products"], 1000, 1499, seed, 50.0, 5000.0, 500, "Product ")
-    tables.commit(products=append(tables["products"], new_p.drop("i")))
+    tables.add(products=new_p.drop("i"))
 
     new_o = generate_orders(tables["customers"], 5000, seed, now, 100.0, 20000.0, high_water(tables["orders"], "order_id"))
-    tables.commit(orders=append(tables["orders"], new_o))
+    tables.add(orders=new_o)
 
     tables.commit(order_items=backfill_order_items(tables["orders"], tables["order_items"], tables["products"], seed))
 
@@ -111,6 +121,35 @@ def run_order_load(
     return tables.counts(ORDER_TABLES)
 
 
+def load_reports(tables: TableSet) -> DataFrame:
+    """The three reports in one table: ``report``, the columns that it groups by, ``row_count, amount, mean``."""
+    revenue = revenue_by_country(tables["customers"], tables["orders"])
+    sales = sales_by_category(tables["products"], tables["order_items"])
+    hourly = hourly_revenue(tables["orders"], tables["customers"])
+
+    def rows(report: str, groups: DataFrame, count: str, amount: str, mean: str | None) -> DataFrame:
+        held = lambda c, kind: (F.col(c) if c in groups.columns else F.lit(None)).cast(kind).alias(c)
+        return groups.select(
+            F.lit(report).alias("report"), held("order_hour", "timestamp_ntz"), held("country", "string"), held("category", "string"),
+            F.col(count).alias("row_count"), F.col(amount).cast("decimal(31,2)").alias("amount"),
+            (F.col(mean) if mean else F.lit(None)).cast("decimal(14,6)").alias("mean"))
+
+    return (
+        rows("revenue_by_country", revenue, "total_orders", "revenue", None)
+        .union(rows("sales_by_category", sales, "items_sold", "total_sales", "avg_price"))
+        .union(rows("hourly_revenue", hourly, "order_count", "hourly_revenue", "avg_order_value"))
+    )
+
+
+def run_order_load_reports(
+    spark: SparkSession, root: str, now: datetime = DEFAULT_NOW, seed: int = DEFAULT_SEED, out: str | None = None
+) -> DataFrame:
+    """Run the order load and return its three reports on the tables that it wrote."""
+    tables = TableSet(spark, root, ORDER_TABLES, out or scratch_path(spark, "order_load"))
+    order_load(tables, now, seed)
+    return load_reports(tables)
+
+
 def _upsert_customers_by_index(customers: DataFrame, rows: DataFrame, now: datetime) -> DataFrame:
     """Upsert generated customers on exact email: existing ones are renamed, new ones inserted in index order."""
     by_email = rows.select("email", F.col("name").alias("_name"))
@@ -140,7 +179,7 @@ def write_heavy_load(tables: TableSet, now: datetime, seed: int, run: int = 1) -
     new_o = generate_orders(
         tables["customers"], 10000, run_seed, now, 500.0, 50000.0, high_water(tables["orders"], "order_id")
     )
-    tables.commit(products=append(tables["products"], new_p.drop("i")), orders=append(tables["orders"], new_o))
+    tables.add(products=new_p.drop("i"), orders=new_o)
     mark(3)
     tables.commit(
         orders=reprice_orders(tables["orders"], run_seed, 5000), products=reprice_products(tables["products"], run_seed, 1000)
@@ -150,7 +189,7 @@ def write_heavy_load(tables: TableSet, now: datetime, seed: int, run: int = 1) -
         order_items=churn_order_items(tables["order_items"], tables["orders"], tables["products"], run_seed)
     )
     mark(5)
-    tables.commit(payloads=append(tables["payloads"], generate_payloads(tables["payloads"], 200, 500, now)))
+    tables.add(payloads=generate_payloads(tables["payloads"], 200, 500, now))
     mark(6)
     mark(7)
     listed = tables["markers"].orderBy(F.col("id").asc_nulls_last())

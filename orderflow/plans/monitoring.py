@@ -175,8 +175,9 @@ def log_level_counts(records: DataFrame) -> DataFrame:
 
 
 def run_log_level_counts(spark: SparkSession, root: str) -> DataFrame:
-    lines = read_server_logs(spark, root).dropDuplicates(["log_offset"])
-    return log_level_counts(parse_lines(lines))
+    # Parsed first, so that only short columns are shuffled to find lines shipped twice.
+    records = parse_lines(read_server_logs(spark, root)).select("log_offset", "malformed", "ts", "level")
+    return log_level_counts(records.dropDuplicates(["log_offset"]))
 
 
 LOG_LEVEL_COUNTS_SQL = r"""

@@ -224,22 +224,36 @@ def upsert_signup_stream(
 # Server logs.
 
 
+def _unseen(lines: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """The lines of a batch, one per offset, without those whose offset an earlier batch stored under ``folder``.
+
+    Of the stored lines only offsets between the batch's smallest and largest are read, so that a repeat is found however late it
+    comes, and nothing is kept in memory between batches.
+    """
+    once = lines.dropDuplicates(["log_offset"])
+    if not path_exists(lines.sparkSession, folder):
+        return once
+    lowest, highest = lines.agg(F.min("log_offset"), F.max("log_offset")).first()
+    stored = lines.sparkSession.read.schema("log_offset bigint, batch bigint").parquet(folder)
+    earlier = stored.filter((F.col("batch") < batch_id) & F.col("log_offset").between(lowest, highest))
+    return once.join(earlier.select("log_offset"), on="log_offset", how="left_anti")
+
+
 def parse_log_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     """Parse shipped log lines into records; malformed lines also go to a quarantine.
 
-    A line shipped twice (same ``log_offset``) is dropped by streaming de-duplication on the offset, whose state
-    lives in the checkpoint. Each batch writes its records to ``out/records/batch=<id>`` and its malformed lines to
+    A line shipped twice (same ``log_offset``) is looked up among the records of earlier batches and dropped. Each batch writes its records to ``out/records/batch=<id>`` and its malformed lines to
     ``out/quarantine/batch=<id>``. Returns all records.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch)
+        parsed = parse_lines(_unseen(batch, f"{out}/records", batch_id))
         parsed.write.mode("overwrite").parquet(f"{out}/records/batch={batch_id}")
         spark.read.parquet(f"{out}/records/batch={batch_id}").filter("malformed").select(
             "log_offset", "pod", "raw"
         ).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
 
-    lines = read_stream(spark, source, SERVER_LOGS_SCHEMA, max_files).dropDuplicates(["log_offset"])
+    lines = read_stream(spark, source, SERVER_LOGS_SCHEMA, max_files)
     query = (
         lines.writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{out}/_checkpoint")
@@ -264,29 +278,28 @@ def log_errors_by_pod(
 ) -> DataFrame:
     """Streaming count of ``error`` records per shipping pod and five-minute window.
 
-    No watermark, so no record is dropped for arriving late: the aggregation runs in update mode and each batch
-    writes the windows it changed to ``out/updates/batch=<id>``. The final count of a window is the one from the
-    newest batch that touched it.
+    No record is dropped for arriving late: each batch stores the offsets of its new lines under ``out/lines`` and writes
+    what it adds to each window to ``out/updates/batch=<id>``. The count of a window is the sum over all batches.
     """
-    lines = read_stream(spark, source, SERVER_LOGS_SCHEMA, max_files).dropDuplicates(["log_offset"])
-    errors = parse_lines(lines).filter(~F.col("malformed") & (F.col("level") == "error") & F.col("ts").isNotNull())
     interval = f"{int(window.total_seconds())} seconds"
-    counts = errors.groupBy("pod", F.window(F.col("ts").cast("timestamp"), interval).alias("w")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("errors")
-    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
+        lines = parse_lines(_unseen(batch, f"{out}/lines", batch_id))
+        error_time = F.when(~F.col("malformed") & (F.col("level") == "error"), F.col("ts"))
+        lines.select("log_offset", "pod", error_time.alias("error_time")).write.mode("overwrite").parquet(f"{out}/lines/batch={batch_id}")
+        errors = spark.read.parquet(f"{out}/lines/batch={batch_id}").filter("error_time IS NOT NULL")
+        errors.groupBy("pod", F.window(F.col("error_time").cast("timestamp"), interval).alias("w")).agg(
+            F.count(F.lit(1)).cast("bigint").alias("errors")
+        ).select(
             "pod",
             F.col("w.start").cast("timestamp_ntz").alias("window_start"),
             F.col("w.end").cast("timestamp_ntz").alias("window_end"),
             "errors",
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
         ).write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
 
     query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(sink)
+        read_stream(spark, source, SERVER_LOGS_SCHEMA, max_files)
+        .writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -297,7 +310,7 @@ def log_errors_by_pod(
     updates = spark.read.parquet(f"{out}/updates/batch=*")
     return (
         updates.groupBy("pod", "window_start", "window_end")
-        .agg(F.max_by("errors", "batch_id").alias("errors"))
+        .agg(F.sum("errors").cast("bigint").alias("errors"))
         .select("pod", "window_start", "window_end", "errors")
     )
 

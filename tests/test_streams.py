@@ -113,6 +113,16 @@ def test_error_counts_match_batch(spark, sf, tmp_root):
     assert streamed.agg({"errors": "sum"}).first()[0] == errors.count()
 
 
+def test_a_line_repeated_many_batches_later_counts_once(spark, tmp_root):
+    # Log lines made up for this test: offset 1 is in every file, offset 10 + n only in file n.
+    line = '{"level":"error","ts":"2024-01-01T00:00:01Z"}'
+    for n in range(5):
+        rows = spark.createDataFrame([(1, "p", line), (1, "p", line), (10 + n, "p", line)], "log_offset bigint, pod string, line string")
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_root}/feed")
+    assert jobs.parse_log_stream(spark, f"{tmp_root}/feed", f"{tmp_root}/logs", max_files=1).count() == 6
+    assert [r["errors"] for r in jobs.log_errors_by_pod(spark, f"{tmp_root}/feed", f"{tmp_root}/errors", max_files=1).collect()] == [6]
+
+
 def test_change_rate_stream_never_exceeds_batch(spark, sf, tmp_root):
     feed = f"{tmp_root}/feed"
     _split(f"{sf}/row_changes.parquet", feed, 8)
