@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderflow.operators.asof import running_sum, totals_at_or_before
+from orderflow.operators.constraints import check_unique
 from orderflow.operators.identity import assign_identity
 from orderflow.operators.series import generate_series
 from orderflow.plans.layout import cluster_table, read_clustered
@@ -94,3 +95,13 @@ def test_change_rate_counts_late_changes_of_open_windows(spark, tmp_root):
         spark.createDataFrame(rows + rows[:1], CHANGES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_root}/feed")
     found = jobs.change_rate_stream(spark, f"{tmp_root}/feed", f"{tmp_root}/out", max_files=1).collect()
     assert {r["window_start"]: r["changes"] for r in found}[start] == 6
+
+
+def test_a_hot_email_is_not_joined_in_one_task(spark):
+    # Half of the rows share one email.
+    email = F.when(F.col("id") % 2 == 0, "same").otherwise(F.col("id").cast("string"))
+    found = check_unique(spark.range(20_000).select("id", email.alias("email")), "id", "email")
+    assert found.count() == 10_000 and found.filter("occurrences <> 10000").count() == 0
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan.split("Initial Plan")[0]
