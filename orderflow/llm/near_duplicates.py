@@ -8,6 +8,9 @@ at a similarity of 0.75 that fails in about 2 of 10,000 cases.
 Documents of one table and key are sorted, not gathered: rows are dealt out by ranges of (key, id), so a key that a
 third of all documents share spreads over many tasks. Each document is compared with the smallest id before it under
 that key and, where that leaves documents apart, with its neighbour in an order that puts similar ones side by side.
+
+That joins most groups at little cost, but not one whose documents are only similar to a common original. So where a key still
+has documents of different groups, every pair of them that meets in a table is compared, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +33,8 @@ POOL = 14
 _TABLES = np.array(list(combinations(range(POOL), 2)))
 #: Low bits of a key that only sort the documents under it.
 _ORDER_BITS = np.uint64(20)
+#: Documents to compare with each other are dealt into blocks of about so many shingles a side.
+BLOCK_SHINGLES = 1 << 17
 _DRAWS = np.random.default_rng(11)
 _FACTORS = _DRAWS.integers(1, 1 << 63, 2 * POOL, dtype=np.uint64) | np.uint64(1)
 _SHIFTS = _DRAWS.integers(1, 1 << 63, 2 * POOL, dtype=np.uint64)
@@ -54,6 +60,21 @@ def shingle_sets(raw: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[n
             yield np.zeros(0, np.uint64)
 
 
+def _minima(found: np.ndarray) -> np.ndarray:
+    """The MinHash values of a set that is not empty."""
+    least = np.full(2 * POOL, np.iinfo(np.uint64).max)
+    for part in np.array_split(found, len(found) // 65536 + 1):
+        hashed = part[None, :] * _FACTORS[:, None] + _SHIFTS[:, None]
+        np.minimum(least, (hashed ^ (hashed >> np.uint64(32))).min(axis=1), out=least)
+    return mix(least)
+
+
+def _pairs(least: np.ndarray) -> np.ndarray:
+    """One value for each pair of the pool, from rows of MinHash values."""
+    least = least.reshape(-1, POOL, 2)
+    return mix(least[:, :, 0] * np.uint64(3) + mix(least[:, :, 1]))
+
+
 def _signatures(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,11 +84,7 @@ def _signatures(width: int):
                     sizes.append(len(found))
                     if len(found):
                         digests.append((int(np.add.reduce(found)), int(np.add.reduce(mix(found + np.uint64(1))))))
-                        least = np.full(2 * POOL, np.iinfo(np.uint64).max)
-                        for part in np.array_split(found, len(found) // 65536 + 1):
-                            hashed = part[None, :] * _FACTORS[:, None] + _SHIFTS[:, None]
-                            np.minimum(least, (hashed ^ (hashed >> np.uint64(32))).min(axis=1), out=least)
-                        minima.append(mix(least).tobytes())
+                        minima.append(_minima(found).tobytes())
                     else:
                         digests.append((0, 0))
                         minima.append(b"")
@@ -87,7 +104,7 @@ def _table_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, 2000):
             part = batch.slice(at, 2000)
             least = np.frombuffer(b"".join(part.column(1).to_pylist()), np.uint64).reshape(-1, POOL, 2)
-            pairs = mix(least[:, :, 0] * np.uint64(3) + mix(least[:, :, 1]))
+            pairs = _pairs(least)
             left, right = _TABLES.T
             keys = mix(mix(pairs[:, left] + np.arange(len(_TABLES), dtype=np.uint64)) + pairs[:, right])
             near = least[:, (right + 1) % POOL, 0] & np.uint64(0x3FF)
@@ -175,6 +192,128 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     )
 
 
+def _paired_sets_of(width: int, wanted: bytes):
+    """Like ``_sets_of``, with the values of the pool's pairs, and without empty sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _sets_of(width, wanted)(batches):
+            batch = batch.filter(pc.greater(pc.list_value_length(batch.column(1)), 0))
+            if batch.num_rows:
+                ends = np.cumsum(pc.list_value_length(batch.column(1)).to_numpy())
+                sets = np.split(batch.column(1).flatten().to_numpy().view(np.uint64), ends[:-1])
+                pairs = _pairs(np.stack([_minima(found) for found in sets])).view(np.int64)
+                places = pa.array(np.arange(len(sets) + 1) * POOL, pa.int32())
+                yield batch.append_column("pairs", pa.ListArray.from_arrays(places, pa.array(pairs.ravel())))
+
+    return run
+
+
+def _links_in_block(block: pa.Table, percent: int) -> tuple[list[int], list[int]]:
+    """Links that join the components of a block: each document of side 2 is compared with those of sides 0 and 1.
+
+    Two documents are compared under the first pair of the pool in which they agree, if they agree in another one too.
+    Once joined, components are not compared again.
+    """
+    column = lambda name: block.column(name).combine_chunks()
+    ids, side, part = (column(name).to_numpy().copy() for name in ("id", "side", "component"))
+    place = block.column("place")[0].as_py()
+    pairs = column("pairs").flatten().to_numpy().reshape(-1, POOL)
+    sizes = pc.list_value_length(column("shingles")).to_numpy().astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    values, ranks = np.unique(column("shingles").flatten().to_numpy(), return_inverse=True)
+    marked = np.zeros(len(values), np.uint8)
+    left, right = [], []
+    for a in np.flatnonzero(side == 2):
+        # Two documents of side 2 are on side 1 as well, and are compared once.
+        met = np.flatnonzero((part != part[a]) & ((side == 0) | (side == 1) & (ids > ids[a])))
+        met = met[100 * np.minimum(sizes[met], sizes[a]) >= percent * np.maximum(sizes[met], sizes[a])]
+        agree = pairs[met] == pairs[a]
+        met = met[(agree.argmax(axis=1) == place) & (agree.sum(axis=1) >= 2)]
+        if not len(met):
+            continue
+        own = ranks[starts[a] : starts[a] + sizes[a]]
+        marked[own] = 1
+        both = np.add.reduceat(marked[ranks], starts, dtype=np.int64)[met]
+        marked[own] = 0
+        met = met[100 * both >= percent * (sizes[met] + sizes[a] - both)]
+        joined, at = np.unique(part[met], return_index=True)
+        left += [int(ids[a])] * len(at)
+        right += ids[met[at]].tolist()
+        part[np.isin(part, joined)] = part[a]
+    return left, right
+
+
+def _links_in_blocks(percent: int):
+    """From rows sorted by block: the links of all blocks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, name = [], None
+        links = lambda: pa.RecordBatch.from_arrays(
+            [pa.array(x, pa.int64()) for x in _links_in_block(pa.Table.from_batches(held), percent)], names=["a", "b"])
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            names = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("place", "pair", "row", "col")], axis=1)
+            cuts = [0, *(np.flatnonzero((names[1:] != names[:-1]).any(axis=1)) + 1).tolist(), len(names)]
+            for begin, end in zip(cuts[:-1], cuts[1:]):
+                if held and name != names[begin].tolist():
+                    yield links()
+                    held = []
+                name = names[begin].tolist()
+                held.append(batch.slice(begin, end - begin))
+        if held:
+            yield links()
+
+    return run
+
+
+def _links_of_open(opened: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all similar documents of ``opened`` (id, component) whose components differ.
+
+    Documents that agree in a pair of the pool form a bucket. Those outside its largest component are compared with all of
+    it, on a grid of blocks: the rows deal out the former, the columns all documents.
+    """
+    spark = texts.sparkSession
+    path = scratch_path(spark, "open-sets")
+    sets = texts.mapInArrow(_paired_sets_of(width, marks(opened.select("id"))), "id long, shingles array<long>, pairs array<long>")
+    sets.join(opened, "id").write.parquet(path)
+    sets = spark.read.parquet(path)
+    # Two documents that agree in two pairs agree in one before the last.
+    rows = sets.select("id", "component", F.size("shingles").alias("size"), F.posexplode(F.slice("pairs", 1, POOL - 1)).alias("place", "pair"))
+    parts = rows.groupBy("place", "pair", "component").agg(F.sum("size").alias("size"))
+    buckets = (
+        parts.groupBy("place", "pair")
+        .agg(F.sum("size").alias("total"), F.max(F.struct("size", "component")).alias("largest"))
+        .filter("total > largest.size")
+        .select(
+            "place", "pair", F.col("largest.component").alias("home"),
+            F.ceil((F.col("total") - F.col("largest.size")) / BLOCK_SHINGLES).alias("n_rows"),
+            F.ceil(F.col("total") / BLOCK_SHINGLES).alias("n_cols"),
+        )
+    )
+    outside = F.col("component") != F.col("home")
+    dealt = lambda number: F.pmod(F.xxhash64("id"), F.col(number))
+    steps = lambda number: F.sequence(F.lit(0).cast("long"), F.col(number) - 1)
+    in_column = F.transform(steps("n_rows"), lambda row: F.struct(
+        outside.cast("int").alias("side"), row.alias("row"), dealt("n_cols").alias("col")))
+    in_row = F.transform(steps("n_cols"), lambda col: F.struct(F.lit(2).alias("side"), dealt("n_rows").alias("row"), col.alias("col")))
+    placed = (
+        rows.select("id", "component", "place", "pair")
+        .distinct()
+        .join(buckets.repartition(F.xxhash64("place", "pair")), ["place", "pair"])
+        .select("id", "place", "pair", F.explode(F.when(outside, F.concat(in_column, in_row)).otherwise(in_column)).alias("at"))
+        .select("id", "place", "pair", "at.*")
+    )
+    block = ["place", "pair", "row", "col"]
+    return (
+        placed.join(sets, "id")
+        .repartition(*block)
+        .sortWithinPartitions(*block)
+        .mapInArrow(_links_in_blocks(percent), "a long, b long")
+        .distinct()
+    )
+
+
 def near_duplicates(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 75
 ) -> DataFrame:
@@ -231,6 +370,28 @@ def near_duplicates(
     parts = connected_components(
         parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
     )
+    # The first links hold each bucket together, so every component that shares one with another is at an end of a link between two.
+    of_a = parts.select(F.col("node").alias("a"), F.col("component").alias("part_a"))
+    of_b = parts.select(F.col("node").alias("b"), F.col("component").alias("part_b"))
+    between = (
+        pairs.join(of_a, "a", "left")
+        .join(of_b, "b", "left")
+        .select(F.coalesce("part_a", "a").alias("part_a"), F.coalesce("part_b", "b").alias("part_b"))
+        .filter("part_a <> part_b")
+        .select(F.explode(F.array("part_a", "part_b")).alias("component"))
+        .distinct()
+        .checkpoint()
+    )
+    if not between.isEmpty():
+        opened = (
+            alone.select("id").distinct()
+            .join(parts.withColumnRenamed("node", "id"), "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component"))
+            .join(between, "component", "left_semi")
+            .checkpoint()
+        )
+        rest = _links_of_open(opened, texts, width, percent)
+        parts = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest))
     top = copies.join(parts, F.col("b") == F.col("node"), "left").select(
         F.col("a").alias("id"), F.coalesce("component", "b").alias("component")
     )
