@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 WHITE = r"[ \t-\r]"
 NOT_WHITE = r"[^ \t-\r]"
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_letters")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_letters", "n_spelling")
 
 #: A document fails a rule where the condition on its measurements holds. A rule's place is its bit: add rules at the end only.
 RULES = {
@@ -25,7 +25,7 @@ RULES = {
     "symbols": "10 * n_symbols > n_words",
     "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
     "capitals": "2 * n_capitals > n_letters",
-    "few_letters": "10 * n_letters < 6 * word_chars",
+    "few_letters": "10 * n_spelling < 6 * word_chars",
 }
 #: The first policy only asks for enough text that does not repeat itself.
 POLICIES = {1: ("few_words", "repeated_phrases"), 2: tuple(RULES)}
@@ -74,6 +74,8 @@ def measured(text: Column) -> Column:
         m["l"]["n"].cast("long").alias("n_lines"),
         number(r"\P{Lu}+").cast("long").alias("n_capitals"),
         number(r"\P{L}+").cast("long").alias("n_letters"),
+        # Many scripts write vowels as marks that combine with a letter.
+        number(r"[^\p{L}\p{M}]+").cast("long").alias("n_spelling"),
     ))
     return values
 
