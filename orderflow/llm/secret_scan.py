@@ -1,10 +1,11 @@
 """Secrets in texts: known shapes, and strings that pass for random.
 
-Known shapes are assignments to password-like names, access-key ids and long hexadecimal numbers. Any other long run of letters
-and digits is tested for randomness under the smallest encoding that it fits: a chi-squared test of how evenly it uses the
-alphabet, a runs test of letters against digits, and a test of serial correlation, combined by Fisher's method. Ordinary words, paths and
+Known shapes are assignments to password-like names, access-key ids and long hexadecimal numbers. Any other long run of letters,
+or of letters and digits, is tested for randomness under the smallest encoding that it fits: a chi-squared test of how evenly it uses the
+alphabet, a runs test of letters against digits (without digits, of capitals against the rest), and a test of serial correlation, combined by Fisher's method. Ordinary words, paths and
 numbers fail these tests. How clearly they fail depends on their length, so the limit below which a string is cleared as ordinary is set for each
-range of lengths by the Benjamini-Hochberg rule: of the strings so cleared, at most ``CLEARED_IN_ERROR`` are expected to be random.
+range of lengths, with and without digits, by the Benjamini-Hochberg rule: of the strings so cleared, at most ``CLEARED_IN_ERROR`` are
+expected to be random. A string of letters in one case is too much like a long word to pass.
 
 Everything is a column expression; spans are given in characters, the end being exclusive.
 """
@@ -24,8 +25,8 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 SHAPES = {"assign": (ASSIGN, 12), "access": (r"AKIA[A-Z0-9]{14,}", 18), "hex": (r"[0-9a-f]{16,}", 16)}
 RANDOM = "random"
 KINDS = (*SHAPES, RANDOM)
-#: Strings to test: at least 20 characters, letters and digits among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+#: Strings to test: at least 20 characters, letters among them.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
 CLEARED_IN_ERROR = 0.05
 #: Lengths are told apart by the power of two that they reach, up to the last of these.
 _LENGTHS = 8
@@ -63,14 +64,23 @@ def _two_sided(z: Column) -> Column:
     return 2 / (1 + F.exp(1.5976 * size + 0.070565 * size * size * size))
 
 
+def _has_digits(value: Column) -> Column:
+    return value.rlike("[0-9]")
+
+
 def randomness(value: Column) -> Column:
     """The chance that a random string of the inferred encoding looks as ordered as ``value`` does."""
     number = lambda pattern: F.length(F.regexp_replace(value, pattern, "")).cast("double")
-    sizes = F.struct(
-        F.length(value).cast("double").alias("n"), number("[^0-9]+").alias("digits"), number("[^etaoinshrETAOINSHR]+").alias("common"),
-        F.length(F.regexp_replace(value, "[0-9]+|[^0-9]+", "x")).cast("double").alias("runs"),
+    runs = lambda pattern: F.length(F.regexp_replace(value, pattern, "x")).cast("double")
+    # Without digits, capitals take their place, and the frequent letters are small ones.
+    sizes = F.when(_has_digits(value), F.struct(
+        F.length(value).cast("double").alias("n"), number("[^0-9]+").alias("marked"), number("[^etaoinshrETAOINSHR]+").alias("common"),
+        runs("[0-9]+|[^0-9]+").alias("runs"), F.lit(10.0).alias("places"),
         # Letters of one case only leave out 26 characters of the alphabet.
-        F.when(value.rlike("^[0-9a-fA-F]+$"), 16.0).when(value.rlike("[a-z]") & value.rlike("[A-Z]"), 62.0).otherwise(36.0).alias("alphabet"))
+        F.when(value.rlike("^[0-9a-fA-F]+$"), 16.0).when(value.rlike("[a-z]") & value.rlike("[A-Z]"), 62.0).otherwise(36.0).alias("alphabet"),
+    )).otherwise(F.struct(
+        F.length(value).cast("double").alias("n"), number("[^A-Z]+").alias("marked"), number("[^etaoinshr]+").alias("common"),
+        runs("[A-Z]+|[^A-Z]+").alias("runs"), F.lit(26.0).alias("places"), F.lit(52.0).alias("alphabet")))
 
     def tested(s: Column) -> Column:
         n = s["n"]
@@ -78,9 +88,9 @@ def randomness(value: Column) -> Column:
         common = F.when(s["alphabet"] == 16, 2.0).when(s["alphabet"] == 62, 18.0).otherwise(9.0)
         share = lambda places: n * places / s["alphabet"]
         part = lambda seen, wanted: (seen - wanted) * (seen - wanted) / wanted
-        uneven = (part(s["digits"], share(10.0)) + part(s["common"], share(common))
-                  + part(n - s["digits"] - s["common"], share(s["alphabet"] - 10 - common)))
-        both = 2 * s["digits"] * (n - s["digits"])
+        uneven = (part(s["marked"], share(s["places"])) + part(s["common"], share(common))
+                  + part(n - s["marked"] - s["common"], share(s["alphabet"] - s["places"] - common)))
+        both = 2 * s["marked"] * (n - s["marked"])
         spread = F.sqrt(F.greatest(both * (both - n) / (n * n * (n - 1)), F.lit(0.01)))
         runs = (s["runs"] - both / n - 1) / spread
         return F.struct(n.alias("n"), F.exp(-F.least(uneven, F.lit(600.0)) / 2).alias("even"), _two_sided(runs).alias("runs"))
@@ -104,7 +114,9 @@ def randomness(value: Column) -> Column:
 
 
 def _length_range(value: Column) -> Column:
-    return F.least(F.floor(F.log2(F.length(value).cast("double"))), F.lit(_LENGTHS)).cast("int")
+    """The number of a string's range of lengths; it is negative for strings without digits."""
+    length = F.least(F.floor(F.log2(F.length(value).cast("double"))), F.lit(_LENGTHS)).cast("int")
+    return F.when(_has_digits(value), length).otherwise(-length)
 
 
 def _candidates(text: Column) -> Column:
