@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.byte_pairs import BytePairs, decoded, encoded
+from orderflow.llm.jaccard_join import join_similar
 from orderflow.llm.languages import identify_languages
 from orderflow.llm.near_duplicates import near_duplicates
 from orderflow.llm.packing import Capacity, pack_documents
@@ -118,3 +119,8 @@ def run_nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = _table(spark, root, "embeddings")
     return nearest_vectors(vectors.filter("vec_id % 100 = 0"), vectors)
+
+
+def run_join_similar(spark: SparkSession, root: str) -> DataFrame:
+    """The group of every document under links of a Jaccard similarity of 80 % or more."""
+    return join_similar(_table(spark, root, "documents"))
