@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from orderflow.llm.components import connected_components
 from orderflow.llm.id_filter import marks, may_be_in
 from orderflow.llm.near_duplicates import shingle_sets
-from orderflow.llm.text_arrays import mix, text_slices
+from orderflow.llm.text_arrays import mix, small_batches, text_slices
 from orderflow.session import checkpoint_root, stored
 
 FIRST, FEWEST = 32, 8
@@ -198,6 +198,7 @@ def join_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
     if percent < 80:
         raise ValueError("documents less than 80 % alike may share too few of their first shingles to be found")
     checkpoint_root(documents.sparkSession)
+    small_batches(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).filter("id IS NOT NULL")
     signed = stored(texts.mapInArrow(_signed(width), "id long, n long, d1 long, d2 long, first array<long>"), "first-shingles")
     full = signed.filter("n > 0")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.components import connected_components
 from orderflow.llm.id_filter import marks, may_be_in
-from orderflow.llm.text_arrays import hashed_words, mix, text_slices
+from orderflow.llm.text_arrays import hashed_words, mix, small_batches, text_slices
 from orderflow.session import checkpoint_root, scratch_path
 
 POOL = 14
@@ -329,6 +329,7 @@ def near_duplicates(
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
+    small_batches(spark)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter("id IS NOT NULL")
     path = scratch_path(spark, "signatures")
     texts.mapInArrow(_signatures(width), "id long, n_shingles long, d1 long, d2 long, minima binary").write.parquet(path)

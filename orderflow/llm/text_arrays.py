@@ -10,6 +10,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: Blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
@@ -17,6 +19,8 @@ SPACES = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
 #: Texts are worked on in slices of about so many bytes; a longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 _DRAWS = np.random.default_rng(7)
 _BYTE_CODES = _DRAWS.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -33,22 +37,27 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let the session send at most ``BATCH_ROWS`` rows at a time to Python, as rows with whole texts are large."""
+    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+
+
 def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, offsets) for successive rows of a string column; a null text is empty.
 
     Row ``first + i`` holds ``bytes[offsets[i]:offsets[i + 1]]``.
     """
-    texts = texts.fill_null("").cast(pa.large_string())
-    if not len(texts):
-        return
-    _, places, data = texts.buffers()
-    offsets = np.frombuffer(places, dtype=np.int64, count=len(texts) + 1, offset=8 * texts.offset)
-    raw = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, side="right")) - 1)
-        last = min(last, len(texts))
-        yield first, raw[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+        last = int(np.searchsorted(ends, (ends[first - 1] if first else 0) + most, side="right"))
+        last = min(max(last, first + 1), len(texts))
+        part = texts.slice(first, last - first).fill_null("").cast(pa.large_string())
+        _, places, data = part.buffers()
+        offsets = np.frombuffer(places, dtype=np.int64, count=len(part) + 1, offset=8 * part.offset)
+        raw = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+        yield first, raw[offsets[0] : offsets[-1]], offsets - offsets[0]
         first = last
 
 
