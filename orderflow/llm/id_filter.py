@@ -24,21 +24,22 @@ def _places(ids: np.ndarray) -> np.ndarray:
 
 
 def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The set bits of the filter, as bytes that are not zero."""
+    """The filter's 64-bit words that are not zero."""
     bits = np.zeros(BITS // 8, np.uint8)
     for batch in batches:
         places = _places(batch.column(0).to_numpy(zero_copy_only=False))
         np.bitwise_or.at(bits, places >> 3, (1 << (places & 7)).astype(np.uint8))
-    full = np.flatnonzero(bits)
-    yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(bits[full].astype(np.int64))], names=["place", "bits"])
+    words = bits.view(np.int64)
+    full = np.flatnonzero(words)
+    yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(words[full])], names=["place", "bits"])
 
 
 def marks(ids: DataFrame) -> bytes:
     """The filter of a table with one column of non-null longs."""
     found = ids.mapInArrow(_marked, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
-    bits = np.zeros(BITS // 8, np.uint8)
-    bits[found["place"].to_numpy()] = found["bits"].to_numpy()
-    return bits.tobytes()
+    words = np.zeros(BITS // 64, np.int64)
+    words[found["place"].to_numpy()] = found["bits"].to_numpy()
+    return words.tobytes()
 
 
 def may_be_in(marks: bytes, ids: np.ndarray) -> np.ndarray:
