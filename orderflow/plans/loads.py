@@ -2,19 +2,19 @@
 
 ``run_order_load`` adds customers, products and orders, backfills order lines, produces the three reports and runs
 the two small updates. ``run_write_heavy_load`` runs seven marked phases of upserts, bulk inserts, reprices, line
-churn and wide rows. Every step writes its tables to a new folder and the next step reads them back, so each
+churn and wide rows. Every step writes the rows that it changes and the next step reads them back, so each
 step's plan stays short and a lost executor only repeats the current step.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators.identity import assign_identity, high_water
-from orderflow.operators.mutations import append
 from orderflow.plans.generators import (
     DEFAULT_NOW,
     DEFAULT_SEED,
@@ -25,17 +25,18 @@ from orderflow.plans.generators import (
 )
 from orderflow.plans.maintenance import (
     apply_defaults,
-    backfill_order_items,
-    churn_order_items,
+    backfilled_lines,
+    churned_lines,
     complete_pending_orders,
     decrement_stock,
-    marker_log,
+    next_marker,
     reprice_orders,
     reprice_products,
 )
 from orderflow.plans.reports import hourly_revenue, revenue_by_country, sales_by_category, table_row_counts
-from orderflow.session import scratch_path
-from orderflow.sources.tables import CUSTOMERS, DISPLAY_NAMES, SHOP_TABLES, scan_table, write_table
+from orderflow.session import scratch_path, stored
+from orderflow.sources.tables import CUSTOMERS, DISPLAY_NAMES, SHOP_TABLES, conform, scan_table, table_path
+from orderflow.sources.versions import LayeredTable
 
 ORDER_TABLES = ["customers", "products", "orders", "order_items"]
 WRITE_HEAVY_TABLES = ["customers", "products", "orders", "order_items", "payloads", "markers"]
@@ -53,31 +54,38 @@ PHASE_MARKERS = [
 
 
 class TableSet:
-    """The current state of each table; every step writes to a folder of its own and reads it back."""
+    """The current state of each table. Every step publishes new versions of the tables that it changes, and writes changed rows only."""
 
     def __init__(self, spark: SparkSession, root: str, names: list[str], work: str):
         self.spark, self.work, self.step = spark, work, 0
         self.tables = {n: scan_table(spark, root, SHOP_TABLES[n]) for n in names}
+        self.layers = {
+            n: LayeredTable(spark, f"{work}/{n}", SHOP_TABLES[n].schema, table_path(root, SHOP_TABLES[n].stored_as)) for n in names}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
-    def _written(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    def _commit(self, name: str, **changes: DataFrame) -> int:
         self.step += 1
-        folder = f"{self.work}/step={self.step}"
-        for name, df in tables.items():
-            write_table(df, folder, SHOP_TABLES[name])
-        return {name: scan_table(self.spark, folder, SHOP_TABLES[name]) for name in tables}
-
-    def commit(self, **changed: DataFrame) -> None:
-        """Replace tables by new versions."""
-        self.tables.update(self._written(changed))
-
-    def add(self, **rows: DataFrame) -> dict[str, DataFrame]:
-        """Add rows to tables, writing only these; returns them as written."""
-        added = self._written(rows)
-        self.tables.update({name: append(self.tables[name], new) for name, new in added.items()})
-        return added
+        version = self.layers[name].commit(**changes)
+        self.tables[name] = self.layers[name].read()
+        return version
+
+    def add(self, **rows: DataFrame) -> None:
+        """Add rows to tables."""
+        for name, new in rows.items():
+            self._commit(name, added=conform(new, SHOP_TABLES[name]))
+
+    def update(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply ``change``, which returns all rows and columns that it is given, some with new values; only rows that differ are written."""
+        spec = SHOP_TABLES[name]
+        after = change(self.layers[name].located().withColumn("_before", F.struct(*spec.column_names)))
+        image = F.struct(*(F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns))
+        self._commit(name, replaced=after.filter(~image.eqNullSafe(F.col("_before"))))
+
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Delete the rows with ``keys``."""
+        self._commit(name, removed=self.layers[name].located().join(keys, on=SHOP_TABLES[name].key, how="left_semi"))
 
     def counts(self, names: list[str]) -> DataFrame:
         return table_row_counts([(DISPLAY_NAMES[n], self.tables[n]) for n in names])
@@ -92,7 +100,7 @@ def _customers_from_index(rows: DataFrame, customers: DataFrame, now: datetime)
 def order_load(tables: TableSet, now: datetime, seed: int, reports_out: str | None = None) -> None:
     """The order load on ``tables`` (updated in place, step by step)."""
     new_c = generate_customers(tables["customers"], 1000, 1999, "load")
-    tables.commit(customers=append(tables["customers"], _customers_from_index(new_c, tables["customers"], now)))
+    tables.add(customers=_customers_from_index(new_c, tables["customers"], now))
 
     new_p = generate_products(tables["products"], 1000, 1499, seed, 50.0, 5000.0, 500, "Product ")
     tables.add(products=new_p.drop("i"))
@@ -100,15 +108,15 @@ def order_load(tables: TableSet, now: datetime, seed: int, reports_out: str | No
     new_o = generate_orders(tables["customers"], 5000, seed, now, 100.0, 20000.0, high_water(tables["orders"], "order_id"))
     tables.add(orders=new_o)
 
-    tables.commit(order_items=backfill_order_items(tables["orders"], tables["order_items"], tables["products"], seed))
+    tables.add(order_items=backfilled_lines(tables["orders"], tables["order_items"], tables["products"], seed))
 
     if reports_out:
         revenue_by_country(tables["customers"], tables["orders"]).write.parquet(f"{reports_out}/revenue_by_country")
         sales_by_category(tables["products"], tables["order_items"]).write.parquet(f"{reports_out}/sales_by_category")
         hourly_revenue(tables["orders"], tables["customers"]).write.parquet(f"{reports_out}/hourly_revenue")
 
-    tables.commit(orders=complete_pending_orders(tables["orders"], now, 500))
-    tables.commit(products=decrement_stock(tables["products"], seed, 200))
+    tables.update("orders", lambda orders: complete_pending_orders(orders, now, 500))
+    tables.update("products", lambda products: decrement_stock(products, seed, 200))
 
 
 def run_order_load(
@@ -150,17 +158,10 @@ def run_order_load_reports(
     return load_reports(tables)
 
 
-def _upsert_customers_by_index(customers: DataFrame, rows: DataFrame, now: datetime) -> DataFrame:
-    """Upsert generated customers on exact email: existing ones are renamed, new ones inserted in index order."""
-    by_email = rows.select("email", F.col("name").alias("_name"))
-    renamed = customers.join(by_email, on="email", how="left").select(
-        *[
-            F.coalesce(F.col("_name"), F.col("name")).alias("name") if c == "name" else F.col(c)
-            for c in customers.columns
-        ]
-    )
-    new = rows.join(customers.select("email").filter(F.col("email").isNotNull()), on="email", how="left_anti")
-    return append(renamed, _customers_from_index(new, customers, now))
+def _rename_customers(customers: DataFrame, rows: DataFrame) -> DataFrame:
+    """Customers with the name of the generated row that has exactly their email, if there is one."""
+    named = customers.join(rows.select("email", F.col("name").alias("_name")), on="email", how="left")
+    return named.withColumn("name", F.coalesce("_name", "name")).select(customers.columns)
 
 
 def write_heavy_load(tables: TableSet, now: datetime, seed: int, run: int = 1) -> None:
@@ -168,11 +169,14 @@ def write_heavy_load(tables: TableSet, now: datetime, seed: int, run: int = 1) -
     ``marker_list`` in the tables' working folder."""
 
     def mark(phase: int) -> None:
-        tables.commit(markers=marker_log(tables["markers"], f"phase_{phase}", PHASE_MARKERS[phase - 1], now))
+        tables.add(markers=next_marker(tables["markers"], f"phase_{phase}", PHASE_MARKERS[phase - 1], now))
 
     mark(1)
     wal_users = generate_customers(tables["customers"], 1, 500, "wal")
-    tables.commit(customers=_upsert_customers_by_index(tables["customers"], wal_users, now))
+    unknown = wal_users.join(tables["customers"].select("email").filter("email IS NOT NULL"), on="email", how="left_anti")
+    new_c = stored(_customers_from_index(unknown, tables["customers"], now), "new_customers")
+    tables.update("customers", lambda customers: _rename_customers(customers, wal_users))
+    tables.add(customers=new_c)
     mark(2)
     run_seed = seed + run
     new_p = generate_products(tables["products"], 2000, 3999, run_seed, 100.0, 9000.0, 1000, "WAL-Product-")
@@ -181,13 +185,12 @@ def write_heavy_load(tables: TableSet, now: datetime, seed: int, run: int = 1) -
     )
     tables.add(products=new_p.drop("i"), orders=new_o)
     mark(3)
-    tables.commit(
-        orders=reprice_orders(tables["orders"], run_seed, 5000), products=reprice_products(tables["products"], run_seed, 1000)
-    )
+    tables.update("orders", lambda orders: reprice_orders(orders, run_seed, 5000))
+    tables.update("products", lambda products: reprice_products(products, run_seed, 1000))
     mark(4)
-    tables.commit(
-        order_items=churn_order_items(tables["order_items"], tables["orders"], tables["products"], run_seed)
-    )
+    deleted, lines = churned_lines(tables["order_items"], tables["orders"], tables["products"], run_seed)
+    tables.delete("order_items", deleted)
+    tables.add(order_items=lines)
     mark(5)
     tables.add(payloads=generate_payloads(tables["payloads"], 200, 500, now))
     mark(6)

@@ -177,20 +177,15 @@ def row_differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
 class ArchivedTables(TableSet):
     """Tables whose every step also archives the rows that it inserted, updated or deleted."""
 
-    def _archive(self, name: str, changes: DataFrame) -> None:
-        changes.write.parquet(f"{self.work}/archive/{name}/seq={self.step}")
-
-    def commit(self, **changed: DataFrame) -> None:
-        before = {name: self.tables[name] for name in changed}
-        super().commit(**changed)
-        for name, old in before.items():
-            self._archive(name, row_differences(old, self.tables[name], SHOP_TABLES[name].key))
-
-    def add(self, **rows: DataFrame) -> dict[str, DataFrame]:
-        added = super().add(**rows)
-        for name, new in added.items():
-            self._archive(name, new.select(F.lit("upsert").alias("op"), "*"))
-        return added
+    def _commit(self, name: str, **changes: DataFrame) -> int:
+        spec, version = SHOP_TABLES[name], super()._commit(name, **changes)
+        nothing = [F.lit(None).cast(c.dtype).alias(c.name) for c in spec.columns if c.name != spec.key]
+        if "removed" in changes:
+            rows = changes["removed"].select(F.lit("delete").alias("op"), spec.key, *nothing)
+        else:
+            rows = self.layers[name].written(version).select(F.lit("upsert").alias("op"), *spec.column_names)
+        rows.write.parquet(f"{self.work}/archive/{name}/seq={self.step}")
+        return version
 
     def archived(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.work}/archive/{name}").withColumn("seq", F.col("seq").cast("bigint"))

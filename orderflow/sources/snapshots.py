@@ -8,11 +8,13 @@ location and checks the copy against the manifest.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.expressions import ts_literal
+from orderflow.operators.comparison import differing_ranges, differing_rows, hash_tree
 from orderflow.sources.tables import path_exists
 
 MANIFEST = "_manifest"
@@ -57,9 +59,9 @@ def snapshot_tables(tables: dict[str, DataFrame], root: str, at: datetime, seq:
 
 
 def restore_snapshot(spark: SparkSession, root: str, snapshot_id: str, dest: str) -> DataFrame:
-    """Copy an export into ``dest`` (never in place) and compare each table with the manifest.
+    """Copy an export into ``dest`` (never in place) and compare each table with the manifest and, by its content, with the export.
 
-    Returns ``table_name, expected_rows, restored_rows, ok``; raises when any count differs. An existing
+    Returns ``table_name, expected_rows, restored_rows, ok``; raises when any count or row differs. An existing
     destination is refused.
     """
     src = f"{root.rstrip('/')}/{snapshot_id}"
@@ -93,9 +95,23 @@ def restore_snapshot(spark: SparkSession, root: str, snapshot_id: str, dest: str
     bad = report.filter(~F.col("ok")).collect()
     if bad:
         raise RuntimeError(f"restore of {snapshot_id} does not match its manifest: {[r.asDict() for r in bad]}")
+    for name in names:
+        exported, copied = spark.read.parquet(f"{src}/{name}"), spark.read.parquet(f"{dest}/{name}")
+        key = exported.columns[0]
+        if not differing_ranges(hash_tree(exported, key), hash_tree(copied, key)).isEmpty():
+            raise RuntimeError(f"restored table {name} differs from snapshot {snapshot_id}")
     return report
 
 
+def find_damage(source: dict[str, DataFrame], restored: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, row_id, difference`` for every row of ``restored`` tables that is not as in ``source``; a row's id is its first column."""
+    found = []
+    for name, table in source.items():
+        rows = differing_rows(table, restored[name], table.columns[0])
+        found.append(rows.select(F.lit(name).alias("table_name"), F.col(table.columns[0]).alias("row_id"), "difference"))
+    return reduce(DataFrame.union, found)
+
+
 SNAPSHOT_TABLES = ("shoppers", "products", "purchases", "purchase_lines")
 DEFAULT_AT = datetime(2024, 1, 1, 0, 0, 0)
 

@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import _parse_datatype_string
 
 from orderflow.operators.replay import ORDER_IMAGE, keep_latest
-from orderflow.plans.maintenance import upsert_signups
+from orderflow.plans.maintenance import apply_signups, merge_summaries, summarize_signups
 from orderflow.operators.replay import BASE_SNAPSHOT_ID, snapshot_info
 from orderflow.plans.generators import DEFAULT_NOW
 from orderflow.session import scratch_path, use_utc
@@ -34,6 +34,7 @@ from orderflow.sources.tables import (
     read_snapshots,
     scan_table,
 )
+from orderflow.sources.versions import BucketedTable, complete_batches
 
 ARCHIVE_CODEC = "zstd"
 
@@ -64,42 +65,10 @@ def run_to_completion(query: StreamingQuery) -> None:
         raise error
 
 
-def _latest_batch(spark: SparkSession, folder: str) -> int | None:
-    """The highest batch id that has a complete output under ``folder`` (``batch=<id>/_SUCCESS``)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return max(ids) if ids else None
-
-
 def latest_version(spark: SparkSession, folder: str) -> DataFrame | None:
     """The newest complete batch output under ``folder``, or ``None`` before the first batch."""
-    last = _latest_batch(spark, folder)
-    return None if last is None else spark.read.parquet(f"{folder}/batch={last}")
-
-
-def _previous_version(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """The newest complete output strictly before ``batch_id`` (a replayed batch must not read its own output)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    ids = [
-        int(s.getPath().getName().split("=", 1)[1])
-        for s in fs.listStatus(path)
-        if s.getPath().getName().startswith("batch=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-        and int(s.getPath().getName().split("=", 1)[1]) < batch_id
-    ]
-    return spark.read.parquet(f"{folder}/batch={max(ids)}") if ids else None
+    done = complete_batches(spark, folder)
+    return spark.read.parquet(f"{folder}/batch={done[-1]}") if done else None
 
 
 # Change archive.
@@ -152,30 +121,28 @@ def apply_change_stream(
     source: str,
     out: str,
     max_files: int | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Keep a readable copy of the orders table current from the change stream.
 
-    State (``out/state``) holds, per order, the row with the highest ``seq`` seen so far, deletes included as
-    tombstones, so a late or replayed older change never overwrites a newer one. Each micro-batch merges its
-    changes into the previous state with the one-aggregation replay, writes the next state and publishes a
-    complete copy of the live rows at ``out/copy/batch=<id>``. Returns the newest published copy.
+    The copy holds, per order, the row with the highest ``seq`` seen so far, deletes included as tombstones, so a late or replayed older change
+    never overwrites a newer one. Orders are dealt into ``buckets`` by a hash of their key. Each micro-batch rewrites the buckets that it has changes
+    for and publishes, at ``out/copy/batch=<id>``, a complete copy that takes the others from earlier batches. A batch that is
+    replayed after a stop starts from the same copy as before, so nothing is applied twice. Returns the live rows of the newest copy.
     """
-    state_dir, copy_dir = f"{out}/state", f"{out}/copy"
+    use_utc(spark)
     columns = ["order_id", *ORDER_IMAGE]
+    tagged = base.select("order_id", F.lit(int(base_seq)).cast("bigint").alias("seq"), F.lit("upsert").alias("op"), *ORDER_IMAGE)
+    table = BucketedTable(spark, out, tagged.schema, "order_id", buckets)
+    if not complete_batches(spark, table.copy):
+        table.write(tagged, -1)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = _previous_version(spark, state_dir, batch_id)
-        if previous is None:
-            previous = base.select(
-                "order_id", F.lit(int(base_seq)).cast("bigint").alias("seq"), F.lit("upsert").alias("op"), *ORDER_IMAGE
-            )
-        changes = batch.filter(F.col("seq") > F.lit(int(base_seq)))
-        known = previous.select("order_id", "seq", "op", *ORDER_IMAGE)
-        merged = keep_latest(known.unionByName(changes.select(*known.columns)), "order_id", ORDER_IMAGE)
-        merged.write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}")
-        spark.read.parquet(f"{state_dir}/batch={batch_id}").filter(F.col("op") == "upsert").select(*columns).write.mode(
-            "overwrite"
-        ).parquet(f"{copy_dir}/batch={batch_id}")
+        previous = complete_batches(spark, table.copy, before=batch_id)[-1]
+        changes = batch.filter(F.col("seq") > F.lit(int(base_seq))).select(tagged.columns)
+        touched = [row[0] for row in changes.select(table.bucket()).distinct().collect()]
+        known = table.read(previous, touched)
+        table.write(keep_latest(known.unionByName(changes), "order_id", ORDER_IMAGE), batch_id, previous, touched)
 
     query = (
         read_stream(spark, source, CHANGES_SCHEMA, max_files)
@@ -185,10 +152,7 @@ def apply_change_stream(
         .start()
     )
     run_to_completion(query)
-    current = latest_version(spark, copy_dir)
-    if current is None:
-        return base.select(*columns)
-    return current.select(*columns)
+    return table.read(complete_batches(spark, table.copy)[-1]).filter("op = 'upsert'").select(*columns)
 
 
 # Sign-up merges into customers.
@@ -199,15 +163,21 @@ def upsert_signup_stream(
 ) -> DataFrame:
     """Merge the sign-up feed into customers batch by batch; each batch writes a new customers version.
 
-    Batch ``n`` reads version ``n - 1`` (or the starting table) and writes ``out/customers/batch=<n>``; a replayed
-    batch rewrites its own version only. Returns the newest version.
+    Files may arrive in any order. Each batch adds its sign-ups to the first and last one known per email (``out/emails/batch=<n>``), and makes
+    ``out/customers/batch=<n>`` from the starting table ``customers`` and those. So the newest version, which is returned, is always
+    what one merge of all sign-ups so far would give. New customers may get other keys in a later version if an earlier
+    sign-up arrives only then. A replayed batch rewrites its own outputs only.
     """
-    folder = f"{out}/customers"
+    folder, emails = f"{out}/customers", f"{out}/emails"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = _previous_version(spark, folder, batch_id)
-        current = customers if previous is None else previous
-        upsert_signups(current, batch, now).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+        known = summarize_signups(batch)
+        earlier = complete_batches(spark, emails, before=batch_id)
+        if earlier:
+            known = merge_summaries(spark.read.parquet(f"{emails}/batch={earlier[-1]}").unionByName(known))
+        known.write.mode("overwrite").parquet(f"{emails}/batch={batch_id}")
+        merged = spark.read.parquet(f"{emails}/batch={batch_id}")
+        apply_signups(customers, merged, now).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
     query = (
         read_stream(spark, source, SIGNUPS_SCHEMA, max_files)
@@ -224,19 +194,19 @@ def upsert_signup_stream(
 # Server logs.
 
 
-def _unseen(lines: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """The lines of a batch, one per offset, without those whose offset an earlier batch stored under ``folder``.
+def _unseen(rows: DataFrame, folder: str, batch_id: int, key: str = "log_offset") -> DataFrame:
+    """The rows of a batch, one per key, without those whose key an earlier batch stored under ``folder``.
 
-    Of the stored lines only offsets between the batch's smallest and largest are read, so that a repeat is found however late it
+    Of the stored rows only keys between the batch's smallest and largest are read, so that a repeat is found however late it
     comes, and nothing is kept in memory between batches.
     """
-    once = lines.dropDuplicates(["log_offset"])
-    if not path_exists(lines.sparkSession, folder):
+    once = rows.dropDuplicates([key])
+    if not path_exists(rows.sparkSession, folder):
         return once
-    lowest, highest = lines.agg(F.min("log_offset"), F.max("log_offset")).first()
-    stored = lines.sparkSession.read.schema("log_offset bigint, batch bigint").parquet(folder)
-    earlier = stored.filter((F.col("batch") < batch_id) & F.col("log_offset").between(lowest, highest))
-    return once.join(earlier.select("log_offset"), on="log_offset", how="left_anti")
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    stored = rows.sparkSession.read.schema(f"{key} bigint, batch bigint").parquet(folder)
+    earlier = stored.filter((F.col("batch") < batch_id) & F.col(key).between(lowest, highest))
+    return once.join(earlier.select(key), on=key, how="left_anti")
 
 
 def parse_log_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
@@ -353,6 +323,67 @@ def change_rate_stream(
     return spark.read.schema("window_start timestamp_ntz, changes bigint").parquet(f"{out}/windows")
 
 
+# Alerts on lasting high change rates.
+
+
+def high_rate_episodes(hours: DataFrame, factor: float = 1.0, lasting: int = 4) -> DataFrame:
+    """Unbroken runs of at least ``lasting`` hours with more changes than ``factor`` times the mean of the 24 hours before each.
+
+    ``hours`` has ``hour`` (hours since the epoch, once each) and ``changes``. Hours that it lacks between the first and last had no changes. The first 24 hours
+    have no day before them and are never high. There is one row for each hour of the history, so the windows here are small.
+    """
+    span = hours.agg(F.min("hour").alias("low"), F.max("hour").alias("high")).filter("low IS NOT NULL")
+    every = span.select(F.explode(F.sequence("low", "high")).alias("hour")).join(hours, "hour", "left").fillna(0, ["changes"])
+    order = Window.orderBy("hour")
+    day = order.rowsBetween(-24, -1)
+    rated = every.select("hour", "changes", F.row_number().over(order).alias("place"), F.sum("changes").over(day).alias("before"))
+    high = rated.filter((F.col("place") > 24) & (24 * F.col("changes") > factor * F.col("before")))
+    runs = high.withColumn("run", F.col("hour") - F.row_number().over(order)).groupBy("run").agg(
+        F.min("hour").alias("first"), F.max("hour").alias("last"), F.sum("changes").alias("changes"), F.max("changes").alias("peak_changes"))
+    at = lambda hour: F.timestamp_seconds(hour * 3600).cast("timestamp_ntz")
+    return runs.filter(F.col("last") - F.col("first") + 1 >= lasting).select(
+        at(F.col("first")).alias("started_at"), at(F.col("first") + lasting).alias("alerted_at"), at(F.col("last") + 1).alias("ended_at"), "changes", "peak_changes")
+
+
+def change_rate_alerts(
+    spark: SparkSession, source: str, out: str, factor: float = 1.0, lasting: int = 4, max_files: int | None = None
+) -> DataFrame:
+    """Watch the change stream and raise one alert per episode of ``high_rate_episodes``.
+
+    Each change counts once, in the hour of its ``ts``, however late or often it arrives. Each batch stores the changes that are new under ``out/changes``, and the
+    alerts that it raises under ``out/alerts``, both under its own number. An episode that overlaps one of an earlier batch is known and raises no
+    further alert, also after a restart, when late changes have moved its start. Returns the episodes as they are now.
+    """
+    use_utc(spark)
+    counted, alerts = f"{out}/changes", f"{out}/alerts"
+
+    def episodes() -> DataFrame:
+        hours = spark.read.schema("seq bigint, hour bigint, batch bigint").parquet(counted).groupBy("hour").agg(F.count("*").alias("changes"))
+        return high_rate_episodes(hours, factor, lasting)
+
+    def watch(batch: DataFrame, batch_id: int) -> None:
+        new = _unseen(batch.select("seq", "ts"), counted, batch_id, "seq")
+        hour = F.floor(F.unix_seconds(F.col("ts").cast("timestamp")) / 3600).alias("hour")
+        new.select("seq", hour).write.mode("overwrite").parquet(f"{counted}/batch={batch_id}")
+        raised, earlier = episodes(), complete_batches(spark, alerts, before=batch_id)
+        if earlier:
+            known = spark.read.parquet(*(f"{alerts}/batch={n}" for n in earlier)).select(F.col("started_at").alias("since"), F.col("ended_at").alias("until"))
+            raised = raised.join(F.broadcast(known), (F.col("started_at") < F.col("until")) & (F.col("since") < F.col("ended_at")), "left_anti")
+        raised.write.mode("overwrite").parquet(f"{alerts}/batch={batch_id}")
+
+    query = (
+        read_stream(spark, source, CHANGES_SCHEMA, max_files)
+        .writeStream.foreachBatch(watch)
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_completion(query)
+    if not path_exists(spark, counted):
+        return high_rate_episodes(spark.createDataFrame([], "hour bigint, changes bigint"), factor, lasting)
+    return episodes()
+
+
 # Runnable jobs over a folder of shop tables; outputs go to a new folder under the checkpoint root by default.
 
 
@@ -392,6 +423,22 @@ def run_log_errors_by_pod_stream(spark: SparkSession, root: str, out: str | None
     return log_errors_by_pod(spark, table_source(root, "server_logs"), out or scratch_path(spark, "log_errors"))
 
 
+def run_change_rate_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return change_rate_alerts(spark, table_source(root, "row_changes"), out or scratch_path(spark, "rate_alerts"))
+
+
+CHANGE_RATE_ALERTS_SQL = """
+WITH c AS (SELECT date_trunc('hour', ts) AS hour, COUNT(DISTINCT seq) AS n FROM row_changes GROUP BY 1),
+h AS (SELECT unnest(generate_series((SELECT MIN(hour) FROM c), (SELECT MAX(hour) FROM c), INTERVAL 1 HOUR)) AS hour),
+r AS (SELECT hour, COALESCE(n, 0) AS n, row_number() OVER (ORDER BY hour) AS place,
+             AVG(COALESCE(n, 0)) OVER (ORDER BY hour ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS mean
+      FROM h LEFT JOIN c USING (hour)),
+e AS (SELECT *, place - row_number() OVER (ORDER BY hour) AS run FROM r WHERE place > 24 AND n > mean)
+SELECT MIN(hour), MIN(hour) + INTERVAL 4 HOUR, MAX(hour) + INTERVAL 1 HOUR, CAST(SUM(n) AS BIGINT), CAST(MAX(n) AS BIGINT)
+FROM e GROUP BY run HAVING COUNT(*) >= 4
+"""
+
+
 def run_change_rate_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return change_rate_stream(spark, table_source(root, "row_changes"), out or scratch_path(spark, "change_rate"))
 

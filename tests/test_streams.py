@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from orderflow.operators.replay import ORDER_IMAGE, snapshot_info, table_as_of
 from orderflow.plans import maintenance, monitoring
@@ -62,11 +63,14 @@ def test_late_older_change_never_overwrites_a_delete(spark, tmp_root):
     assert schema
 
 
-def test_signup_stream_equals_batch_merge(spark, sf, tmp_root):
-    feed = f"{tmp_root}/feed"
-    _split(f"{sf}/signups.parquet", feed, 4)
+@pytest.mark.parametrize("order", [[0, 1, 2, 3], [3, 2, 1, 0], [2, 0, 3, 1]])
+def test_signup_stream_equals_batch_merge_in_any_order(spark, sf, tmp_root, order):
+    _split(f"{sf}/signups.parquet", f"{tmp_root}/parts", 4)
     customers = scan_table(spark, sf, CUSTOMERS)
-    streamed = jobs.upsert_signup_stream(spark, customers, feed, f"{tmp_root}/out", maintenance.DEFAULT_NOW, max_files=1)
+    os.makedirs(f"{tmp_root}/feed")
+    for part in order:  # each run finds one more file, as if it had arrived since
+        os.link(f"{tmp_root}/parts/part-{part:03d}.parquet", f"{tmp_root}/feed/part-{part:03d}.parquet")
+        streamed = jobs.upsert_signup_stream(spark, customers, f"{tmp_root}/feed", f"{tmp_root}/out", maintenance.DEFAULT_NOW)
     batch = maintenance.upsert_signups(customers, read_signups(spark, sf), maintenance.DEFAULT_NOW)
     assert _rows(streamed) == _rows(batch)
 
