@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.session import scratch_path
+from orderflow.operators.distributions import distributions, sketch_columns
+from orderflow.session import scratch_path, stored
 from orderflow.sources.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec, scan_table
 
 #: Begins the name of each value's folder.
@@ -139,3 +140,12 @@ def run_optimize_shop_tables(spark: SparkSession, root: str, out: str | None = N
         for spec in (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
     ]
     return reduce(DataFrame.union, statistics)
+
+
+def run_column_distributions(spark: SparkSession, root: str) -> DataFrame:
+    """Evenly spaced bounds and the most frequent values of every column of the four shop tables."""
+    found = []
+    for spec in (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS):
+        sketches = stored(sketch_columns(scan_table(spark, root, spec)), "column_sketches")
+        found.append(distributions(sketches, _as_text).select(F.lit(spec.stored_as).alias("table_name"), "*"))
+    return reduce(DataFrame.union, found)

@@ -189,3 +189,41 @@ SELECT date_trunc('hour', ts) AS log_hour, level, CAST(COUNT(*) AS BIGINT) AS li
 FROM j WHERE ts IS NOT NULL AND level IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+def hourly_operations(changes: DataFrame, records: DataFrame) -> DataFrame:
+    """Per hour with a change or a log record: changes, those that a copy still lacks at its end, how far it is behind, log records and errors.
+
+    ``changes`` and ``records`` hold each change and log line once. A change waits at the end of every hour between its ``ts`` and ``arrived_at``.
+    """
+    hour = trunc_hour(F.col("ts"))
+    first, last = hour + F.expr("INTERVAL 1 HOUR"), trunc_hour(F.col("arrived_at"))
+    ends = changes.filter(first <= last).select("ts", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("end"))
+    behind = ends.groupBy((F.col("end") - F.expr("INTERVAL 1 HOUR")).alias("hour")).agg(
+        F.count("*").alias("waiting"), seconds_between(F.max("end"), F.min("ts")).alias("lag_seconds"))
+    changed = changes.groupBy(hour.alias("hour")).agg(F.count("*").alias("changes"))
+    logged = records.filter(~F.col("malformed") & F.col("ts").isNotNull()).groupBy(hour.alias("hour")).agg(
+        F.count("*").alias("log_records"), F.count(F.when(F.col("level") == "error", 1)).alias("log_errors"))
+    return changed.join(logged, "hour", "full").join(behind, "hour", "left").select(
+        "hour", *(F.coalesce(c, F.lit(0).cast(kind)).alias(c) for c, kind in (
+            ("changes", "long"), ("waiting", "long"), ("lag_seconds", "double"), ("log_records", "long"), ("log_errors", "long"))))
+
+
+def run_hourly_operations_report(spark: SparkSession, root: str) -> DataFrame:
+    records = parse_lines(read_server_logs(spark, root)).select("log_offset", "malformed", "ts", "level").dropDuplicates(["log_offset"])
+    return hourly_operations(distinct_changes(read_changes(spark, root)), records)
+
+
+HOURLY_OPERATIONS_SQL = r"""
+WITH l AS (SELECT DISTINCT ON (log_offset) log_offset, trim(line, ' ' || chr(9)) AS s FROM server_logs),
+j AS (SELECT json_extract_string(s, '$.level') AS level,
+             try_strptime(json_extract_string(s, '$.ts'), ['%Y-%m-%dT%H:%M:%S.%fZ', '%Y-%m-%dT%H:%M:%SZ']) AS ts
+      FROM l WHERE json_valid(s) AND s LIKE '{%}' AND json_type(s) = 'OBJECT'),
+lh AS (SELECT date_trunc('hour', ts) AS hour, COUNT(*) AS log_records, COUNT(*) FILTER (level = 'error') AS log_errors FROM j WHERE ts IS NOT NULL GROUP BY 1),
+c AS (SELECT DISTINCT seq, ts, arrived_at FROM row_changes),
+ch AS (SELECT date_trunc('hour', ts) AS hour, COUNT(*) AS changes FROM c GROUP BY 1),
+h AS (SELECT hour, COALESCE(changes, 0) AS changes, COALESCE(log_records, 0) AS log_records, COALESCE(log_errors, 0) AS log_errors FROM ch FULL JOIN lh USING (hour)),
+w AS (SELECT hour, COUNT(*) AS waiting, epoch_us(hour + INTERVAL 1 HOUR) - epoch_us(MIN(ts)) AS lag
+      FROM h JOIN c ON ts < hour + INTERVAL 1 HOUR AND arrived_at >= hour + INTERVAL 1 HOUR GROUP BY hour)
+SELECT hour, changes, COALESCE(waiting, 0), COALESCE(lag, 0) / 1e6, log_records, log_errors FROM h LEFT JOIN w USING (hour)
+"""
