@@ -6,16 +6,17 @@ location and the archive replayed onto it. Only then is the result compared with
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.expressions import ts_literal
+from orderflow.operators.comparison import differing_rows
 from orderflow.operators.replay import ORDER_COLUMNS, ORDER_IMAGE, considered_changes, table_as_of
 from orderflow.plans.generators import DEFAULT_NOW, DEFAULT_SEED
-from orderflow.plans.history import base_tables, current_orders_sql, orders_as_of_sql, recovery_target
+from orderflow.plans.history import HISTORY_END, base_tables, current_orders_sql, orders_as_of_sql, recovery_target, retention_plan
 from orderflow.plans.loads import WRITE_HEAVY_TABLES, TableSet, write_heavy_load
 from orderflow.session import scratch_path, stored
 from orderflow.sources.snapshots import restore_snapshot, snapshot_id_for, snapshot_tables
@@ -228,3 +229,50 @@ def run_backup_load_restore_drill(
     if differing := [r["table_name"] for r in report.filter("differing_rows > 0").collect()]:
         raise RuntimeError(f"recovered tables differ from the lost ones: {', '.join(differing)}")
     return report
+
+
+def expire_backups(
+    orders: DataFrame, base_seq: int, changes: DataFrame, snapshots: DataFrame, now: datetime, window: timedelta, out: str
+) -> DataFrame:
+    """Keep only the backups that recovery within ``window`` needs, and prove that it still works at both of its ends.
+
+    Each snapshot to keep is exported, the changes are archived by day, and the days that ``retention_plan`` expires are deleted again. Orders are then recovered from what is left, at
+    ``now - window`` and ``now``, and compared row by row with their state at that time. Fails if a target has no snapshot before it, or if any order differs.
+    """
+    spark = orders.sparkSession
+    usable = (F.col("state") == "completed") & F.col("last_seq").isNotNull()
+    snapshots = snapshots.withColumn("state", F.when(usable, "completed").otherwise("failed"))
+    plan = stored(retention_plan(snapshots, changes, now, window), "retention_plan")
+    kept = snapshots.join(plan.filter("kind = 'snapshot' AND action = 'keep'").select(F.col("item").alias("snapshot_id")), "snapshot_id", "left_semi")
+    kept = sorted(kept.select("taken_at", "last_seq", "snapshot_id").collect())
+    for _, last_seq, snapshot_id in kept:
+        table_as_of(orders, base_seq, changes.filter(F.col("seq") <= last_seq)).write.parquet(f"{out}/snapshots/{snapshot_id}")
+    archive = f"{out}/changes"
+    changes.withColumn("change_date", F.to_date("ts")).repartition("change_date").write.partitionBy("change_date").parquet(archive)
+    for row in plan.filter("kind = 'changes' AND action = 'expire'").collect():
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{archive}/change_date={row['item']}")
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    left = spark.read.schema(changes.schema).parquet(archive)
+    report = []
+    for target in (now - window, now):
+        before = [row for row in kept if row["taken_at"] <= target]
+        if not before:
+            raise RuntimeError(f"no snapshot is left to recover orders to {target}")
+        _, last_seq, snapshot_id = before[-1]
+        path = f"{out}/recovered/{target:%Y%m%dT%H%M%S}"
+        table_as_of(spark.read.parquet(f"{out}/snapshots/{snapshot_id}"), last_seq, left, target=target).write.parquet(path)
+        recovered = spark.read.parquet(path)
+        differing = differing_rows(table_as_of(orders, base_seq, changes, target=target), recovered, "order_id").count()
+        replayed = considered_changes(left, last_seq, target).select("seq").distinct().count()
+        report.append((target, snapshot_id, replayed, recovered.count(), differing))
+    if any(row[-1] for row in report):
+        raise RuntimeError(f"orders recovered after expiry differ: {report}")
+    return spark.createDataFrame(
+        report, "target_time timestamp_ntz, snapshot_id string, changes_replayed bigint, recovered_orders bigint, differing_orders bigint")
+
+
+def run_expire_backups_checked(
+    spark: SparkSession, root: str, now: datetime = HISTORY_END, window: timedelta = timedelta(days=1), out: str | None = None
+) -> DataFrame:
+    orders, changes, snapshots, base_seq, _ = base_tables(spark, root)
+    return expire_backups(orders, base_seq, changes, snapshots, now, window, out or scratch_path(spark, "expired_backups"))
