@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.text_arrays import mix
+from orderflow.llm.text_arrays import free_memory, mix
 
 #: It bounds what is sent to all tasks at 8 MB.
 BITS = 1 << 26
@@ -39,6 +39,8 @@ def marks(ids: DataFrame) -> bytes:
     found = ids.mapInArrow(_marked, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
     words = np.zeros(BITS // 64, np.int64)
     words[found["place"].to_numpy()] = found["bits"].to_numpy()
+    del found
+    free_memory()
     return words.tobytes()
 
 

@@ -6,6 +6,7 @@ and runs of characters are the same. Words are named by 64-bit hashes, which sta
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,6 +44,14 @@ def small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
 
 
+def free_memory() -> None:
+    """Give back to the system what numpy and Arrow no longer use; the driver, which goes on to other jobs, would hold it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim is not None:
+        trim(0)
+
+
 def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, offsets) for successive rows of a string column; a null text is empty.
 
