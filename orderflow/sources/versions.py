@@ -79,7 +79,7 @@ class LayeredTable:
     the next version writes the table anew.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, base: str, most_removed: int = 1_000_000):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, base: str, most_removed: int = 250_000):
         checkpoint_root(spark)
         self.spark, self.root, self.schema, self.most_removed = spark, root, schema, most_removed
         self.versions = f"{root}/versions"
