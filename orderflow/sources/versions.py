@@ -6,6 +6,7 @@ A version is a small Parquet folder ``<folder>/batch=<number>`` of ``part, path`
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,7 +60,8 @@ class BucketedTable:
         folder = f"{self.rows}/batch={version}"
         dealt = rows.withColumn("bucket", self.bucket())
         dealt.repartition("bucket").write.partitionBy("bucket").mode("overwrite").parquet(folder)
-        written = {int(row[0]) for row in dealt.sparkSession.read.parquet(folder).select("bucket").distinct().collect()} if touched else set()
+        files = self.spark.read.schema("bucket int").parquet(folder).inputFiles()
+        written = {int(found[1]) for found in (re.search(r"/bucket=(\d+)/", file) for file in files) if found}
         kept = {} if previous is None else {int(part): path for part, path in paths_of(self.spark, self.copy, previous)}
         kept = {part: path for part, path in kept.items() if part not in touched}
         kept.update({part: f"{folder}/bucket={part}" for part in written})

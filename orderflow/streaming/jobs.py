@@ -134,12 +134,14 @@ def apply_change_stream(
     columns = ["order_id", *ORDER_IMAGE]
     tagged = base.select("order_id", F.lit(int(base_seq)).cast("bigint").alias("seq"), F.lit("upsert").alias("op"), *ORDER_IMAGE)
     table = BucketedTable(spark, out, tagged.schema, "order_id", buckets)
-    if not complete_batches(spark, table.copy):
-        table.write(tagged, -1)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = complete_batches(spark, table.copy, before=batch_id)[-1]
         changes = batch.filter(F.col("seq") > F.lit(int(base_seq))).select(tagged.columns)
+        earlier = complete_batches(spark, table.copy, before=batch_id)
+        if not earlier:  # the first copy is written whole
+            table.write(keep_latest(tagged.unionByName(changes), "order_id", ORDER_IMAGE), batch_id)
+            return
+        previous = earlier[-1]
         touched = [row[0] for row in changes.select(table.bucket()).distinct().collect()]
         known = table.read(previous, touched)
         table.write(keep_latest(known.unionByName(changes), "order_id", ORDER_IMAGE), batch_id, previous, touched)
@@ -152,7 +154,8 @@ def apply_change_stream(
         .start()
     )
     run_to_completion(query)
-    return table.read(complete_batches(spark, table.copy)[-1]).filter("op = 'upsert'").select(*columns)
+    copies = complete_batches(spark, table.copy)
+    return table.read(copies[-1]).filter("op = 'upsert'").select(*columns) if copies else base.select(*columns)
 
 
 # Sign-up merges into customers.
