@@ -1,16 +1,16 @@
 """Language identification: multinomial naive Bayes over hashed character n-grams.
 
 Texts are read as lower-case letters with one blank for each run of anything else. Each position names one n-gram of
-every length up to ``LENGTHS``, hashed into one of ``BUCKETS`` places. The model is one matrix of log-probabilities, places by
-languages, so its size does not depend on the corpus; it is broadcast, and a batch of texts is scored by gathering the
-matrix rows of its n-grams and adding them up per text.
+every length up to ``LENGTHS``, hashed into one of ``2 ** BITS`` places. The model is one matrix of log-probabilities, places by
+languages, so its size does not depend on the corpus; with very many languages it has fewer places. It is broadcast, and a
+batch of texts is scored by gathering the matrix rows of its n-grams and adding them up per text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,12 @@ from orderflow.llm.folds import about, in_fold
 from orderflow.llm.text_arrays import text_slices
 
 LENGTHS = 4
-BUCKETS = 1 << 16
+BITS = 16
 UNKNOWN = "und"
-#: More languages than this would make the broadcast matrix larger than 256 MB.
-MOST_LANGUAGES = 1000
+#: Most numbers in the matrix, which then has 64 MB: places are halved until it fits, from 257 languages on.
+MATRIX_CELLS = 1 << 24
+#: Numbers added up at a time when texts are scored.
+SCORED_CELLS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,10 @@ class LanguageModel:
     weights: np.ndarray
     priors: np.ndarray
 
+    @property
+    def bits(self) -> int:
+        return (len(self.weights) - 1).bit_length() - 1
+
 
 @cache
 def _folded() -> np.ndarray:
@@ -53,60 +59,74 @@ def _letters(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return folded[keep], np.concatenate([[0], np.cumsum(keep)])[offsets]
 
 
-def _places(letters: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-    """For each n-gram length, the place of the n-gram that begins at each position; ``BUCKETS`` where a row is over."""
+def _bits(languages: int) -> int:
+    """The places of a model of so many languages, as a power of two."""
+    return min(BITS, (MATRIX_CELLS // max(1, languages)).bit_length() - 1)
+
+
+def _places(letters: np.ndarray, offsets: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    """For each n-gram length, the place of the n-gram that begins at each position; ``2 ** bits`` where a row is over."""
     hashed = np.zeros(len(letters), np.uint64)
     for n in range(LENGTHS):
         hashed = hashed * np.uint64(0x100000001B3)
-        hashed[: len(letters) - n] += letters[n:] + np.uint64(1)
-        places = ((hashed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(np.int32)
+        hashed[: max(len(letters) - n, 0)] += letters[n:] + np.uint64(1)
+        places = ((hashed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int32)
         for back in range(1, n + 1):
             ends = offsets[1:] - back
-            places[ends[ends >= offsets[:-1]]] = BUCKETS
+            places[ends[ends >= offsets[:-1]]] = 1 << bits
         yield places
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counts(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """How often each place occurs in the texts of each language."""
-    totals: dict[str, np.ndarray] = {}
+    over = 1 << bits
     for batch in batches:
         for language in pc.unique(batch.column(1)).to_pylist():
             texts = batch.filter(pc.equal(batch.column(1), language)).column(0)
-            total = totals.setdefault(language, np.zeros(BUCKETS + 1, np.int64))
+            total = np.zeros(over + 1, np.int64)
             for _, raw, offsets in text_slices(texts):
                 if len(raw):
-                    for places in _places(*_letters(raw, offsets)):
-                        total += np.bincount(places, minlength=BUCKETS + 1)
-            total[BUCKETS] = 0
-    for language, total in totals.items():
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([language] * len(found)), pa.array(found), pa.array(total[found])], names=["lang", "place", "n"])
+                    for places in _places(*_letters(raw, offsets), bits):
+                        total += np.bincount(places, minlength=over + 1)
+            found = np.flatnonzero(total[:over])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([language] * len(found), pa.string()), pa.array(found), pa.array(total[found])], names=["lang", "place", "n"])
 
 
 def learn_languages(rows: DataFrame, text_column: str = "text", label_column: str = "lang") -> LanguageModel:
     """Count the n-grams of labelled ``rows``; rows without a label or text teach nothing.
 
-    The counts that reach the driver have one row for each language and place, whatever the number of texts.
+    The counts that reach the driver have one row for each language and place, at most ``MATRIX_CELLS`` whatever the number of texts.
     """
     known = rows.filter(F.col(label_column).isNotNull() & F.col(text_column).isNotNull())
-    rows_of = {r[0]: r[1] for r in known.groupBy(F.col(label_column).cast("string")).count().limit(MOST_LANGUAGES + 1).collect()}
-    if len(rows_of) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages")
+    rows_of = {r[0]: r[1] for r in known.groupBy(F.col(label_column).cast("string")).count().collect()}
     languages = tuple(sorted(rows_of))
-    weights = np.zeros((BUCKETS + 1, len(languages)), np.float32)
+    bits = _bits(len(languages))
+    weights = np.zeros(((1 << bits) + 1, len(languages)), np.float32)
     if not languages:
         return LanguageModel((), weights, np.zeros(0))
     counts = known.select(F.col(text_column).cast("string").alias("text"), F.col(label_column).cast("string").alias("lang"))
-    counts = counts.mapInArrow(_counts, "lang string, place long, n long").groupBy("lang", "place").agg(F.sum("n").alias("n")).toArrow()
+    counts = counts.mapInArrow(partial(_counts, bits=bits), "lang string, place long, n long").groupBy("lang", "place").agg(F.sum("n").alias("n")).toArrow()
     column = np.searchsorted(languages, counts["lang"].to_numpy().astype(str)) if len(counts) else np.zeros(0, int)
     weights[counts["place"].to_numpy(), column] = counts["n"].to_numpy()
-    smoothed = weights[:BUCKETS].astype(np.float64) + 0.5
-    weights[:BUCKETS] = np.log(smoothed / smoothed.sum(axis=0))
+    smoothed = weights[:-1].astype(np.float64) + 0.5
+    weights[:-1] = np.log(smoothed / smoothed.sum(axis=0))
     priors = np.array([rows_of[x] for x in languages], np.float64)
     return LanguageModel(languages, weights, np.log(priors / priors.sum()))
 
 
+def _add_up(model: LanguageModel, places: list[np.ndarray], starts: np.ndarray, rows: np.ndarray, totals: np.ndarray) -> None:
+    """Add to ``totals[rows]`` the weights of all n-grams of each text; text ``i`` of ``rows`` begins at position ``starts[i]``."""
+    step = max(1, SCORED_CELLS // len(model.languages))
+    for low in range(0, len(places[0]), step):
+        high = min(low + step, len(places[0]))
+        sums = model.weights[places[0][low:high]]
+        for more in places[1:]:
+            sums += model.weights[more[low:high]]
+        first, last = np.searchsorted(starts, low, side="right") - 1, np.searchsorted(starts, high)
+        totals[rows[first:last]] += np.add.reduceat(sums, np.maximum(starts[first:last] - low, 0), axis=0, dtype=np.float64)
+
+
 def language_of(model: LanguageModel, texts: DataFrame) -> Callable[[Column], Column]:
     """A function from a text column to ``struct<lang_pred string, score double>``.
 
@@ -126,11 +146,8 @@ def language_of(model: LanguageModel, texts: DataFrame) -> Callable[[Column], Co
             lettered = np.zeros(rows, bool)
             if len(raw) and known.languages:
                 letters, offsets = _letters(raw, offsets)
-                sums = np.zeros((len(letters), len(known.languages)), np.float32)
-                for places in _places(letters, offsets):
-                    sums += known.weights[places]
                 full = np.flatnonzero(np.diff(offsets))
-                totals[full] += np.add.reduceat(sums, offsets[full], axis=0, dtype=np.float64)
+                _add_up(known, list(_places(letters, offsets, known.bits)), offsets[full], full, totals)
                 lettered[full] = np.maximum.reduceat(letters, offsets[full]) > 32
             if not known.languages:
                 names += [UNKNOWN] * rows

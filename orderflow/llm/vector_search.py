@@ -5,11 +5,12 @@ Each byte of a code is a substring with its own index. Codes that differ in at m
 substring, up to the pigeonhole's share of them, so looking up all near values of each substring finds every code within the
 radius. Those are ranked by the distances of their vectors. The radius comes from the true neighbours in a sample.
 
-Rows and queries are dealt into blocks of bounded size, and each pair of blocks is searched on its own.
+Rows are dealt into blocks of bounded size. A task keeps one block in memory with its indexes, and all queries pass by it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 from orderflow.llm.folds import about
 
 BITS = 64
-#: Rows and queries in a pair of blocks, about.
-BLOCK_ROWS, BLOCK_QUERIES = 16_384, 2_048
+#: Larger tables have about so many blocks of rows, and each query goes to every block, so few blocks mean few copies of queries.
+BLOCKS = 256
+#: But a block has at least so many rows, and at most so many components of vectors, which fill 128 MB.
+BLOCK_ROWS, BLOCK_COMPONENTS = 8_192, 1 << 24
 #: The share of true neighbours in the sample that the radius reaches.
 REACHED = 0.98
 _VALUES = np.arange(256, dtype=np.uint8)
@@ -76,6 +79,31 @@ def _within(tables: list[tuple[np.ndarray, np.ndarray]], codes: np.ndarray, code
     return found[np.bitwise_count(codes[found] ^ code).sum(axis=1) <= radius]
 
 
+class _Block:
+    """Rows in memory with an index for each byte of their codes; ``ids`` ascend, and of rows that repeat an id the first counts."""
+
+    def __init__(self, index: BinaryIndex, ids: np.ndarray, vectors: np.ndarray):
+        first = np.diff(ids, prepend=ids[:1] - 1) != 0
+        self.index, self.ids, self.vectors = index, ids[first], vectors[first]
+        self.codes = index.codes(self.vectors)
+        self.tables = []
+        for column in self.codes.T:
+            order = np.argsort(column, kind="stable")
+            self.tables.append((order, np.searchsorted(column[order], np.arange(257))))
+
+    def nearest(self, query: int, vector: np.ndarray, code: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and distances of the ``count`` nearest rows among those within the radius, without the row of id ``query``."""
+        found = _within(self.tables, self.codes, code, self.index.radius)
+        if len(found) <= count:  # too few within the radius: take the nearest codes, ties included
+            apart = np.bitwise_count(self.codes ^ code).sum(axis=1)
+            limit = np.sort(apart)[min(count, len(apart) - 1)] if len(apart) else 0
+            found = np.flatnonzero(apart <= limit)
+        found = found[self.ids[found] != query]
+        distances = np.sqrt(((self.vectors[found] - vector) ** 2).sum(axis=1))
+        best = np.lexsort((self.ids[found], distances))[:count]
+        return self.ids[found][best], distances[best]
+
+
 def _usable(vector: Column) -> Column:
     real = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return F.coalesce(real & F.exists(vector, lambda x: x != 0), F.lit(False))
@@ -90,56 +118,46 @@ def nearest_vectors(
     Returns ``query_id, rank`` (from 1), ``vec_id, score``, ties going to the smaller id; fewer rows where there are
     fewer. The rotation and radius are learned from about ``sample_rows`` rows. Null and zero vectors, those with a component
     that is null or not finite, and rows without an id take no part, nor do vectors whose length is not the most common one.
-    Rows that repeat an id count as one, with the smallest of their vectors.
+    Of the other rows, those that repeat an id count as one, with the smallest of their vectors.
     """
-    schema = "query_id long, vec_id long, score double"
+    spark = rows.sparkSession
 
     def cleaned(table: DataFrame) -> DataFrame:
         table = table.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-        return table.filter(F.col("id").isNotNull() & _usable(F.col("vector"))).groupBy("id").agg(F.min("vector").alias("vector"))
+        return table.filter(F.col("id").isNotNull() & _usable(F.col("vector")))
 
     rows, queries = cleaned(rows), cleaned(queries)
     lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if lengths is None:
-        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows, queries = (table.filter(F.size("vector") == lengths["n"]) for table in (rows, queries))
-    sample = about(rows, sample_rows, "id").orderBy("id").toArrow()["vector"].to_pylist()
-    shared = rows.sparkSession.sparkContext.broadcast(learn_index(np.array(sample, np.float64), count))
-    row_blocks = -(-lengths["count"] // BLOCK_ROWS)
-    query_blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
-
-    def dealt(table: DataFrame, asks: bool) -> DataFrame:
-        own, others = ("query_block", "row_block") if asks else ("row_block", "query_block")
-        number, copies = (query_blocks, row_blocks) if asks else (row_blocks, query_blocks)
-        return table.select(
-            F.pmod(F.xxhash64("id"), F.lit(number)).alias(own), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))).alias(others),
-            F.lit(asks).alias("asks"), "id", "vector").select("row_block", "query_block", "asks", "id", "vector")
-
-    def search(cell: pa.Table) -> pa.Table:
-        index = shared.value
-        asks = cell["asks"].to_numpy()
-        ids = cell["id"].to_numpy()
-        vectors = cell["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(ids), -1)
-        codes = index.codes(vectors)
-        own, row_ids, row_codes = vectors[~asks], ids[~asks], codes[~asks]
-        tables = []
-        for k in range(row_codes.shape[1]):
-            order = np.argsort(row_codes[:, k], kind="stable")
-            tables.append((order, np.searchsorted(row_codes[order, k], np.arange(257))))
-        out = []
-        for query, vector, code in zip(ids[asks], vectors[asks], codes[asks]):
-            found = _within(tables, row_codes, code, index.radius)
-            if len(found) <= count:  # too few within the radius: take the nearest codes, ties included
-                apart = np.bitwise_count(row_codes ^ code).sum(axis=1)
-                limit = np.sort(apart)[min(count, len(apart) - 1)] if len(apart) else 0
-                found = np.flatnonzero(apart <= limit)
-            found = found[row_ids[found] != query]
-            distances = np.sqrt(((own[found] - vector) ** 2).sum(axis=1))
-            best = np.lexsort((row_ids[found], distances))[:count]
-            out.append((np.full(len(best), query), row_ids[found][best], distances[best]))
-        columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-        return pa.table(columns, names=["query_id", "vec_id", "score"])
-
-    found = dealt(rows, False).union(dealt(queries, True)).groupBy("row_block", "query_block").applyInArrow(search, schema)
+    queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
+    sample = about(rows, sample_rows, "id").orderBy("id", "vector").toArrow()["vector"].to_pylist()
+    shared = spark.sparkContext.broadcast(learn_index(np.array(sample, np.float64), count))
+    block_rows = min(max(BLOCK_ROWS, lengths["count"] // BLOCKS), max(1, BLOCK_COMPONENTS // lengths["n"]))
+    blocks = -(-lengths["count"] // block_rows)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows of one block come first, then the queries."""
+        block, parts = None, [(np.zeros(0, np.int64), np.zeros((0, lengths["n"])))]
+        for batch in batches:
+            ids = batch["id"].to_numpy()
+            vectors = batch["vector"].flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(ids), -1)
+            first = int(np.searchsorted(batch["asks"].to_numpy(zero_copy_only=False), True))
+            if first:
+                parts.append((ids[:first], vectors[:first]))
+            if first == len(ids):
+                continue
+            if block is None:
+                block, parts = _Block(shared.value, *map(np.concatenate, zip(*parts))), []
+            codes = shared.value.codes(vectors[first:])
+            found = [block.nearest(*query, count) for query in zip(ids[first:], vectors[first:], codes)]
+            asked = np.repeat(ids[first:], [len(near) for near, _ in found])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (asked, *map(np.concatenate, zip(*found)))], ["query_id", "vec_id", "score"])
+
+    own = rows.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asks"), "id", "vector")
+    asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asks"), "id", "vector")
+    dealt = own.union(asked).repartitionById(blocks, "block").sortWithinPartitions("asks", "id", "vector")
+    found = dealt.select("asks", "id", "vector").mapInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
