@@ -28,6 +28,7 @@ from orderflow.operators.replay import (
 )
 from orderflow.plans.reports import revenue_by_country
 from orderflow.session import scratch_path, stored
+from orderflow.sources.rollups import ChangeRollups
 from orderflow.sources.tables import ORDERS, CUSTOMERS, path_exists, read_changes, read_snapshots, scan_table
 
 # Defaults of the runnable jobs: a target inside the recorded history and the end of that history.
@@ -82,6 +83,19 @@ def run_table_as_of(spark: SparkSession, root: str, target: datetime = DEFAULT_T
 TABLE_AS_OF_SQL = _replay_sql(DEFAULT_TARGET)
 
 
+def run_orders_from_rollups(spark: SparkSession, root: str, target: datetime = DEFAULT_TARGET, out: str | None = None) -> DataFrame:
+    """The orders table as it stood at ``target``, read from changes that are rolled up under ``out`` by days and longer ranges.
+
+    The first run rolls up all whole days of the history. Later runs with the same ``out`` add new days only.
+    """
+    orders, changes, _, base_seq, base_time = base_tables(spark, root)
+    rollups = ChangeRollups(spark, out or scratch_path(spark, "order_rollups"), base_seq, base_time, "order_id", ORDER_IMAGE)
+    last = changes.agg(F.max("ts")).first()[0]
+    if last is not None:
+        rollups.add(changes, (last - base_time).days)
+    return rollups.as_of(orders, changes, target)
+
+
 def run_current_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The latest orders table (base plus every change), written as a compacted table and read back."""
     orders, changes, _, base_seq, _ = base_tables(spark, root)
