@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.operators.curve import curve_place
 from orderflow.operators.distributions import distributions, sketch_columns
 from orderflow.session import scratch_path, stored
 from orderflow.sources.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec, scan_table
@@ -55,6 +56,24 @@ def run_cluster_table(spark: SparkSession, root: str, out: str | None = None) ->
 CLUSTER_TABLE_SQL = "SELECT order_id, customer_id, order_date, total_amount, status FROM purchases"
 
 
+def cluster_by_curve(df: DataFrame, path: str, columns: list[str], key: str, files: int | None = None) -> None:
+    """Write ``df`` so that a filter on any one of ``columns`` can skip most files; ``key`` splits places that hold many rows.
+
+    The number of files follows the size of the data unless ``files`` states it.
+    """
+    placed = df.withColumn("_place", curve_place(df, columns))
+    order = [F.col("_place"), F.col(key)]
+    dealt = placed.repartitionByRange(files, *order) if files else placed.repartitionByRange(*order)
+    dealt.sortWithinPartitions(*order).drop("_place").write.mode("errorifexists").parquet(path)
+
+
+def run_cluster_orders_by_curve(spark: SparkSession, root: str, out: str | None = None, files: int | None = None) -> DataFrame:
+    """Rewrite the orders table for selective reads by status, order date or customer alike; returns the table read back."""
+    path = out or scratch_path(spark, "orders_on_curve")
+    cluster_by_curve(scan_table(spark, root, ORDERS), path, ["status", "order_date", "customer_id"], "order_id", files)
+    return spark.read.schema(ORDERS.schema).parquet(path)
+
+
 def _as_text(col: F.Column, dtype: str) -> F.Column:
     """Extremes as text: integers plainly, decimals as stored (two places), timestamps without zero fractions."""
     return col.cast("string")
