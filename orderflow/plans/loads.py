@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,16 @@ class TableSet:
         """Delete the rows with ``keys``."""
         self._commit(name, removed=self.layers[name].located().join(keys, on=SHOP_TABLES[name].key, how="left_semi"))
 
+    def changes(self, name: str) -> DataFrame:
+        """What all steps so far changed in a table, one row for each key."""
+        return self.layers[name].changes(SHOP_TABLES[name].key, 0, self.layers[name].latest())
+
+    def undo(self) -> None:
+        """Go back to the tables as they were before the first step."""
+        for name, table in self.layers.items():
+            table.go_back(0)
+            self.tables[name] = table.read()
+
     def counts(self, names: list[str]) -> DataFrame:
         return table_row_counts([(DISPLAY_NAMES[n], self.tables[n]) for n in names])
 
@@ -158,6 +169,23 @@ def run_order_load_reports(
     return load_reports(tables)
 
 
+def undo_order_load(
+    spark: SparkSession, root: str, now: datetime = DEFAULT_NOW, seed: int = DEFAULT_SEED, out: str | None = None
+) -> DataFrame:
+    """Run the order load, list what it changed, and take it back without copying a table.
+
+    Returns ``table_name, inserted, updated, deleted`` (rows that the load changed), ``loaded_rows`` and ``row_count`` (rows before and after it was undone).
+    """
+    tables = TableSet(spark, root, ORDER_TABLES, out or scratch_path(spark, "undone_load"))
+    order_load(tables, now, seed)
+    number = lambda change: F.count(F.when(F.col("change") == change, 1)).alias(change)
+    changed = [
+        tables.changes(n).agg(*map(number, ("inserted", "updated", "deleted"))).select(F.lit(DISPLAY_NAMES[n]).alias("table_name"), "*") for n in ORDER_TABLES]
+    loaded = tables.counts(ORDER_TABLES).withColumnRenamed("row_count", "loaded_rows")
+    tables.undo()
+    return reduce(DataFrame.union, changed).join(loaded, "table_name").join(tables.counts(ORDER_TABLES), "table_name")
+
+
 def _rename_customers(customers: DataFrame, rows: DataFrame) -> DataFrame:
     """Customers with the name of the generated row that has exactly their email, if there is one."""
     named = customers.join(rows.select("email", F.col("name").alias("_name")), on="email", how="left")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderflow.operators.comparison import LEAF_KEYS, differing_ranges, hash_tree
 from orderflow.session import checkpoint_root
 
 
@@ -77,8 +78,10 @@ class LayeredTable:
     """A table whose updates and deletes write changed rows only.
 
     It starts as the files at ``base``, which are never written to. Later versions add files of new and changed rows and bitmaps of the rows that no longer count, one
-    64-bit word for 64 rows of a file. Reading leaves those rows out. The bitmaps go to every task, so once more than ``most_removed`` rows are out,
-    the next version writes the table anew.
+    64-bit word for 64 rows of a file. Reading leaves those rows out. The bitmaps should stay small enough to go to every task, so once more than
+    ``most_removed`` rows are out, the next version writes the table anew.
+
+    Files of earlier versions stay, so these can be read, compared and gone back to.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, base: str, most_removed: int = 250_000):
@@ -96,16 +99,19 @@ class LayeredTable:
 
     def located(self, version: int | None = None) -> DataFrame:
         """The rows with their places: columns ``_file`` and ``_row`` besides the table's own."""
-        layers = paths_of(self.spark, self.versions, self.latest() if version is None else version)
+        return self._placed(paths_of(self.spark, self.versions, self.latest() if version is None else version))
+
+    def _placed(self, layers: list[tuple[str, str]]) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(*(path for part, path in layers if part == "rows"))
         rows = rows.select(*self.schema.names, F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
         removed = [path for part, path in layers if part == "removed"]
-        if not removed:
-            return rows
+        return self._marked(rows, removed, "left").filter("_out IS NOT TRUE").drop("_out") if removed else rows
+
+    def _marked(self, rows: DataFrame, removed: list[str], how: str) -> DataFrame:
+        """``rows`` with ``_out``, which is true for those that bitmaps name. Spark sends the bitmaps to every task while they are small."""
         marks = self._marks(removed).groupBy("file", "word").agg(F.bit_or("bits").alias("bits"))
-        rows = rows.withColumn("_word", F.floor(F.col("_row") / 64))
-        out = rows.join(F.broadcast(marks), (F.col("_file") == F.col("file")) & (F.col("_word") == F.col("word")), "left")
-        return out.filter("bits IS NULL OR getbit(bits, cast(_row % 64 AS int)) = 0").select(rows.columns).drop("_word")
+        at = (F.col("_file") == F.col("file")) & (F.floor(F.col("_row") / 64) == F.col("word"))
+        return rows.join(marks, at, how).select(*rows.columns, F.expr("getbit(bits, cast(_row % 64 AS int)) = 1").alias("_out"))
 
     def read(self, version: int | None = None) -> DataFrame:
         return self.located(version).select(self.schema.names)
@@ -137,6 +143,37 @@ class LayeredTable:
             self.compact()
         return version
 
+    def go_back(self, version: int) -> int:
+        """Publish the next version with the rows of an earlier one. No row is written."""
+        latest = self.latest()
+        publish(self.spark, self.versions, latest + 1, paths_of(self.spark, self.versions, version))
+        return latest + 1
+
+    def changes(self, key: str, since: int, version: int | None = None) -> DataFrame:
+        """What differs between version ``since`` and a later one: ``key, change, before, after``, the last two being rows.
+
+        ``change`` is ``inserted``, ``updated`` or ``deleted``. Where a key stands in several rows, only those that differ count. Only rows that were
+        written or removed in between are compared. If the table was written anew or went back, the ranges of keys that differ are.
+        """
+        first, last = (paths_of(self.spark, self.versions, v) for v in (since, self.latest() if version is None else version))
+        new = [layer for layer in last if layer not in first]
+        names = self.schema.names
+        if set(first) <= set(last):
+            files, removed = [layer for layer in new if layer[0] == "rows"], [path for part, path in new if part == "removed"]
+            none = self.spark.createDataFrame([], self.schema)
+            before = self._marked(self._placed(first), removed, "inner").filter("_out") if removed else none
+            after = self._placed(files + [layer for layer in last if layer[0] == "removed"]) if files else none
+        else:
+            before, after = self._placed(first), self._placed(last)
+            ranges = differing_ranges(*(hash_tree(rows.select(names), key) for rows in (before, after)))
+            before, after = (rows.join(ranges, F.floor(rows[key] / LEAF_KEYS).eqNullSafe(ranges["node"]), "left_semi") for rows in (before, after))
+        sides = before.select(*names, F.lit(-1).alias("_side")).union(after.select(*names, F.lit(1).alias("_side")))
+        rows = sides.groupBy(names).agg(F.sum("_side").alias("_side")).filter("_side <> 0")
+        image = lambda side: F.max(F.when(side, F.struct(names)))
+        keys = rows.groupBy(key).agg(image(F.col("_side") < 0).alias("before"), image(F.col("_side") > 0).alias("after"))
+        change = F.when(F.col("before").isNull(), "inserted").when(F.col("after").isNull(), "deleted").otherwise("updated")
+        return keys.select(key, change.alias("change"), "before", "after")
+
     def written(self, version: int) -> DataFrame:
         """The new and changed rows that ``commit`` wrote for a version."""
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/rows/batch={version}")
