@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderflow.llm.conversations import message_digests, plan_repairs, repaired_messages
 from orderflow.llm.jaccard_join import join_similar
 from orderflow.llm.spellings import group_spellings, letter_runs
-from orderflow.llm.toxicity import score_toxicity
+from orderflow.llm.toxicity import labelled, score_toxicity
 
 
 def _cheapest(messages):
@@ -160,3 +160,11 @@ def test_expressions_of_ordinary_words_are_found(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     scored = score_toxicity(table.drop("toxic"), table.drop("text")).filter("held_out").join(table, "doc_id")
     assert scored.filter("predicted <> toxic").count() <= 0.02 * scored.count()
+
+
+def test_every_labelled_text_is_learned_from(spark):
+    documents = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"))
+    labels = documents.filter("doc_id < 55000").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    labels = labels.union(labels.limit(5))
+    for found in labelled(documents, labels, "toxic"), labelled(documents, labels, "toxic", sent=10):
+        assert found.agg(F.count("*"), F.count_distinct("doc_id"), F.sum("toxic")).first()[:] == (55_000, 55_000, 27_500)
