@@ -8,6 +8,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from orderflow.llm.components import connected_components
 from orderflow.llm.conversations import message_digests, plan_repairs, repaired_messages
 from orderflow.llm.jaccard_join import join_similar
 from orderflow.llm.spellings import group_spellings, letter_runs
@@ -168,3 +169,23 @@ def test_every_labelled_text_is_learned_from(spark):
     labels = labels.union(labels.limit(5))
     for found in labelled(documents, labels, "toxic"), labelled(documents, labels, "toxic", sent=10):
         assert found.agg(F.count("*"), F.count_distinct("doc_id"), F.sum("toxic")).first()[:] == (55_000, 55_000, 27_500)
+
+
+def test_components_of_a_small_graph_take_few_files(spark):
+    draw = random.Random(4)
+    edges = [(draw.randrange(3000), draw.randrange(3000)) for _ in range(1400)] + [(k, k + 1) for k in range(5000, 5100)]
+    least = {node: node for edge in edges for node in edge}
+    while True:
+        before = dict(least)
+        for a, b in edges:
+            least[a] = least[b] = min(least[a], least[b])
+        if least == before:
+            break
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        found = connected_components(spark.createDataFrame(edges, "a long, b long"))
+        assert {tuple(row) for row in found.collect()} == {(node, first) for node, first in least.items() if node != first}
+        assert found.rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.unset(merging)
